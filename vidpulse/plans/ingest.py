@@ -87,19 +87,21 @@ def ingest_snapshots_run(
 
     Lands changed polls under ``bronze_dir`` in partition (entity, batch_id),
     then commits the new state as version ``batch_id`` under ``state_dir``.
-    Rerunning a committed batch id is refused, so it cannot land twice.
+    A batch id that is already committed is not run again, so replaying a
+    batch (as a restarted stream does) lands nothing twice; a batch that
+    failed before its state was written is run again and rewrites its
+    partition.
     """
     use_utc(spark)
     done = committed_batch(spark, state_dir)
-    if done is not None and batch_id <= done:
-        raise ValueError(f"batch {batch_id} is already committed (newest is {done})")
-    state = read_state(spark, state_dir, SNAPSHOT_STATE)
-    changes = changed_polls(polls, state).select(
-        "poll_id", "media_id", "snapshot_ts", "payload",
-        F.lit(entity).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
-    land(changes, bronze_dir)
-    write_state(next_snapshot_state(polls, state), state_dir, batch_id)
+    if done is None or batch_id > done:
+        state = read_state(spark, state_dir, SNAPSHOT_STATE)
+        changes = changed_polls(polls, state).select(
+            "poll_id", "media_id", "snapshot_ts", "payload",
+            F.lit(entity).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        land(changes, bronze_dir)
+        write_state(next_snapshot_state(polls, state), state_dir, batch_id)
     landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING)
     return landed.where((F.col("entity") == entity) & (F.col("batch_id") == batch_id))
 
@@ -197,16 +199,15 @@ def ingest_feed_run(
     """
     use_utc(spark)
     done = committed_batch(spark, state_dir)
-    if done is not None and batch_id <= done:
-        raise ValueError(f"batch {batch_id} is already committed (newest is {done})")
-    state = read_state(spark, state_dir, FEED_STATE)
-    taken, passes = feed_run(pages, state)
-    rows = taken.select(
-        "fetch_id", "page", "pos", "account_id", "record.*",
-        F.lit(ENTITY_VISITORS).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
-    land(rows, bronze_dir)
-    write_state(next_feed_state(passes, state), state_dir, batch_id)
+    if done is None or batch_id > done:
+        state = read_state(spark, state_dir, FEED_STATE)
+        taken, passes = feed_run(pages, state)
+        rows = taken.select(
+            "fetch_id", "page", "pos", "account_id", "record.*",
+            F.lit(ENTITY_VISITORS).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        land(rows, bronze_dir)
+        write_state(next_feed_state(passes, state), state_dir, batch_id)
     landed = read_landed(spark, bronze_dir, FEED_LANDING)
     return landed.where((F.col("entity") == ENTITY_VISITORS) & (F.col("batch_id") == batch_id))
 
