@@ -65,7 +65,7 @@ def _read_page(st: dict, fetch_id: int, account: str, page: int, rows: list, out
     if st["done"]:
         return
     for r in records:
-        if st["has_before"] and r["visitor_key"] == st["before"]:
+        if st["before"] is not None and r["visitor_key"] == st["before"]:
             st["done"] = True
             return
         out.append((fetch_id, page, r["pos"], account, r["visitor_key"], r["record"]))
