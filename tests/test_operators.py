@@ -32,8 +32,8 @@ def test_explode_curve_lengths_and_elements(spark):
     ]
     df = spark.createDataFrame([(k, b) for k, b, _ in bodies], "k string, body string")
     obj = J.parse_object(F.col("body"))
-    arrays = df.select("k", J.array_field(obj, "engagement_data").alias("engagement_data"),
-                       J.array_field(obj, "rewatch_data").alias("rewatch_data"))
+    arrays = df.select("k", J.whole_number_array(obj, "engagement_data").alias("engagement_data"),
+                       J.whole_number_array(obj, "rewatch_data").alias("rewatch_data"))
     rows = explode_curve(arrays, ["k"]).collect()
     got = {}
     for r in rows:

@@ -65,6 +65,21 @@ def array_field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}", "array<variant>")
 
 
+def whole_number_array(obj: Column, name: str) -> Column:
+    """A top-level array field as array<bigint> under the whole-number rule, element by element.
+
+    Null when the field is missing or not an array.  The array's type is
+    inspected once: when every element is an integer (or null) the array is
+    cast in one step, otherwise each element goes through ``whole_number``.
+    """
+    value = field(obj, name)
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.try_variant_get(value, "$", "array<bigint>"))
+        .when(kind.startswith("ARRAY<"), F.transform(F.try_variant_get(value, "$", "array<variant>"), whole_number))
+    )
+
+
 def array_length(obj: Column, name: str) -> Column:
     """Length of a top-level array field; null when it is missing, null or not an array."""
     values = array_field(obj, name)

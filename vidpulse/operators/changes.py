@@ -39,6 +39,8 @@ def with_previous(
     rows = rows.withColumn("_prev", F.lag("_values").over(inner)).withColumn(
         "_first", F.row_number().over(inner) == 1
     )
+    # The per-chunk summary is an aggregate, combined map-side, so it
+    # shuffles one row per (key, chunk) per task rather than every row.
     summary = rows.groupBy(key, "_chunk").agg(
         F.max_by("_values", F.struct(*order)).alias("_last")
     )

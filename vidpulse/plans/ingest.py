@@ -258,8 +258,8 @@ def performance_from_polls(stat_polls: DataFrame, curve_polls: DataFrame) -> Dat
     curve = newest(changed_polls(curve_polls)).withColumn("obj", parse_object(F.col("payload")))
     arrays = curve.select(
         "media_id",
-        J.array_field(F.col("obj"), "engagement_data").alias("engagement_data"),
-        J.array_field(F.col("obj"), "rewatch_data").alias("rewatch_data"),
+        J.whole_number_array(F.col("obj"), "engagement_data").alias("engagement_data"),
+        J.whole_number_array(F.col("obj"), "rewatch_data").alias("rewatch_data"),
     )
     positions = explode_curve(arrays, ["media_id"])
     return gold.media_performance(stats, positions)

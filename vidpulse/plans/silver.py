@@ -118,14 +118,15 @@ def fact_media(stat_objects: DataFrame) -> DataFrame:
 
 def curve_snapshots(curve_objects: DataFrame) -> DataFrame:
     """Every valid curve object: object_key, landed_at, media_id, snapshot_ts, engagement,
-    engagement_data and rewatch_data (array<variant>, null when missing or not arrays)."""
+    engagement_data and rewatch_data (array<bigint> of counts under the whole-number rule;
+    null when missing or not arrays)."""
     valid = valid_objects(curve_objects, ENTITY_CURVES)
     obj = F.col("obj")
     return valid.select(
         "object_key", "landed_at", "media_id", "snapshot_ts",
         J.number(J.field(obj, "engagement")).alias("engagement"),
-        J.array_field(obj, "engagement_data").alias("engagement_data"),
-        J.array_field(obj, "rewatch_data").alias("rewatch_data"),
+        J.whole_number_array(obj, "engagement_data").alias("engagement_data"),
+        J.whole_number_array(obj, "rewatch_data").alias("rewatch_data"),
     )
 
 
