@@ -25,6 +25,11 @@ def _iso(col: str) -> str:
     )
 
 
+def _valid_json(table: str, col: str) -> str:
+    """The table with invalid JSON text in ``col`` replaced by null, so JSON functions never see it."""
+    return f"(SELECT * REPLACE (CASE WHEN json_valid({col}) THEN {col} END AS {col}) FROM {table})"
+
+
 def _is_object(col: str) -> str:
     return f"(CASE WHEN json_valid({col}) THEN json_type({col}) = 'OBJECT' ELSE false END)"
 
@@ -65,7 +70,7 @@ def _named(table: str, entity: str) -> str:
         f"try_strptime(regexp_extract({base}, '{pattern}', 2), '%Y%m%d_%H%M%S') END"
     )
     return f"""
-    SELECT '{entity}' AS entity, object_key, landed_at, body,
+    SELECT '{entity}' AS entity, object_key, landed_at, CASE WHEN json_valid(body) THEN body END AS body,
            ({ts}) IS NOT NULL AS name_ok,
            CASE WHEN ({ts}) IS NOT NULL THEN regexp_extract({base}, '{pattern}', 1) END AS media_id,
            {ts} AS snapshot_ts
@@ -208,7 +213,7 @@ def _changes(table: str) -> str:
     SELECT poll_id, media_id, polled_at AS snapshot_ts, payload FROM (
         SELECT *, lag(c) OVER (PARTITION BY media_id ORDER BY polled_at, poll_id) AS prev FROM (
             SELECT poll_id, media_id, polled_at, payload, {_canonical('payload')} AS c
-            FROM {table} WHERE http_status = 200 AND {_is_object('payload')}))
+            FROM {_valid_json(table, 'payload')} WHERE http_status = 200 AND {_is_object('payload')}))
     WHERE prev IS NULL OR c <> prev"""
 
 
@@ -243,7 +248,35 @@ def _shares(source: str, col: str) -> str:
     FROM ({source}) WHERE {col} IS NOT NULL GROUP BY {col}"""
 
 
+DAILY_MEDIA_PERFORMANCE = f"""
+    WITH snaps AS (SELECT *, CAST(snapshot_ts AS DATE) AS day FROM ({STAT_SNAPSHOTS})),
+    daily_stats AS (
+        SELECT * FROM snaps
+        QUALIFY row_number() OVER (PARTITION BY media_id, day ORDER BY snapshot_ts DESC, object_key DESC) = 1),
+    curve_objects AS (
+        SELECT c.object_key, c.media_id, c.snapshot_ts, CAST(c.snapshot_ts AS DATE) AS day,
+               t.engagement_points, t.total_engagement_count
+        FROM ({CURVE_SNAPSHOTS}) c LEFT JOIN (
+            SELECT object_key, count(*) AS engagement_points,
+                   CAST(sum(engagement_count) AS BIGINT) AS total_engagement_count
+            FROM ({CURVE_LONG}) GROUP BY object_key) t ON c.object_key = t.object_key),
+    daily_curves AS (
+        SELECT * FROM curve_objects
+        QUALIFY row_number() OVER (PARTITION BY media_id, day ORDER BY snapshot_ts DESC, object_key DESC) = 1),
+    grid AS (
+        SELECT media_id, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM snaps), INTERVAL 1 DAY)) AS DATE) AS day
+        FROM snaps GROUP BY media_id)
+    SELECT g.media_id, g.day, s.snapshot_ts, s.play_count, s.play_rate, s.hours_watched,
+           {_tier('s.play_rate', 0.2, 0.1)} AS play_rate_class,
+           {_tier('s.hours_watched', 500, 100)} AS hours_class,
+           c.engagement_points, c.total_engagement_count
+    FROM grid g
+    ASOF LEFT JOIN daily_stats s ON g.media_id = s.media_id AND g.day >= s.day
+    ASOF LEFT JOIN daily_curves c ON g.media_id = c.media_id AND g.day >= c.day"""
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "daily_media_performance": DAILY_MEDIA_PERFORMANCE,
     "snapshot_file_metadata": f"""
         SELECT entity, object_key, name_ok, media_id, snapshot_ts FROM ({_named('stat_files', 'media')})
         UNION ALL
@@ -335,7 +368,7 @@ REFERENCE_SQL: dict[str, str] = {
         SELECT media_id, CAST(timezone('UTC', polled_at) AS DATE) AS day, polled_at,
                {_whole('payload', '$.load_count')} AS load_count, {_whole('payload', '$.play_count')} AS play_count,
                {_num('payload', '$.hours_watched')} AS hours_watched
-        FROM stat_polls WHERE http_status = 200 AND {_is_object('payload')}
+        FROM {_valid_json('stat_polls', 'payload')} WHERE http_status = 200 AND {_is_object('payload')}
         QUALIFY row_number() OVER (PARTITION BY media_id, CAST(timezone('UTC', polled_at) AS DATE) ORDER BY polled_at DESC, poll_id DESC) = 1""",
     "stat_metric_pairs": " UNION ALL ".join(
         f"SELECT object_key, media_id, snapshot_ts, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM ({STAT_SNAPSHOTS})"

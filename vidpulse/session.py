@@ -26,19 +26,29 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster, for written tables and checkpoints.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the session
-    has none (a local run or a test) is a fresh local folder made and set as
-    the checkpoint folder, so that later calls agree on it.
+    It is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder).  Only a local session without one (a laptop run or a
+    test) gets a fresh local folder, which is then set as the checkpoint
+    folder so later calls agree; on a cluster a missing setting is an error,
+    since executors cannot share a machine-local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local context (remote clients)
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="vidpulse-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    if context is not None:
+        context.setCheckpointDir(local)
     return local
 
 
