@@ -97,3 +97,19 @@ def test_changed_polls_compare_json_values(spark):
     ]
     df = spark.createDataFrame(polls, "poll_id bigint, run_id bigint, media_id string, polled_at timestamp, http_status int, payload string")
     assert sorted(r.poll_id for r in changed_polls(df).collect()) == [1, 5, 7, 8, 9]
+
+
+def test_counter_regressions_on_built_snapshots(spark):
+    from vidpulse.plans.quality import regressions
+
+    t = dt.datetime(2026, 1, 1)
+    rows = [
+        ("k1", "m", t, 10, 5, 8),
+        ("k2", "m", t + dt.timedelta(days=1), 9, 6, 8),          # loads went down by 1
+        ("k3", "m", t + dt.timedelta(days=1, hours=1), 12, 4, None),  # plays down by 2, visitors unknown
+        ("k4", "n", t, 1, 1, 1),
+    ]
+    df = spark.createDataFrame(rows, "object_key string, media_id string, snapshot_ts timestamp, "
+                                     "load_count bigint, play_count bigint, visitors bigint")
+    got = sorted((r.object_key, r.metric, r.previous, r.current, r.dropped_by) for r in regressions(df).collect())
+    assert got == [("k2", "load_count", 10, 9, 1), ("k3", "play_count", 6, 4, 2)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from vidpulse.plans import activity, gold, ingest, refresh, reports, silver, timeline, validation
+from vidpulse.plans import activity, gold, ingest, quality, refresh, reports, silver, timeline, validation
 from vidpulse.plans.reference_sql import REFERENCE_SQL
 from tests.reference import differences
 
@@ -53,6 +53,9 @@ QUERIES = {
     "refresh_all_layers": refresh.refresh_all_layers,
     "upsert_fact_visitors": refresh.upsert_fact_visitors,
     "upsert_fact_media": refresh.upsert_fact_media,
+    "media_counter_regressions": quality.media_counter_regressions,
+    "quarantine_summary": quality.quarantine_summary,
+    "curve_retention_points": reports.curve_retention_points,
 }
 
 

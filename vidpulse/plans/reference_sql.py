@@ -275,7 +275,37 @@ DAILY_MEDIA_PERFORMANCE = f"""
     ASOF LEFT JOIN daily_curves c ON g.media_id = c.media_id AND g.day >= c.day"""
 
 
+COUNTER_REGRESSIONS = " UNION ALL ".join(
+    f"""SELECT object_key, media_id, snapshot_ts, '{m}' AS metric, previous, current, previous - current AS dropped_by
+        FROM (SELECT object_key, media_id, snapshot_ts, {m} AS current,
+                     lag({m}) OVER (PARTITION BY media_id ORDER BY snapshot_ts, object_key) AS previous
+              FROM ({STAT_SNAPSHOTS}))
+        WHERE current < previous"""
+    for m in ("load_count", "play_count", "visitors")
+)
+
+RETENTION_POINTS = f"""
+    WITH rows AS ({FACT_MEDIA_ENGAGEMENT}),
+    starts AS (
+        SELECT media_id, snapshot_ts, max(CASE WHEN engagement_idx = 0 THEN engagement_count END) AS start_count,
+               count(*) AS positions
+        FROM rows GROUP BY media_id, snapshot_ts)
+    SELECT s.media_id, s.snapshot_ts, s.start_count, s.positions,
+           (SELECT CAST(min(r.engagement_idx) AS INTEGER) FROM rows r
+            WHERE r.media_id = s.media_id AND r.engagement_count < s.start_count / 2) AS half_point_idx
+    FROM starts s"""
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "media_counter_regressions": COUNTER_REGRESSIONS,
+    "curve_retention_points": RETENTION_POINTS,
+    "quarantine_summary": f"""
+        SELECT entity, reason, CAST(date_trunc('month', timezone('UTC', landed_at)) AS DATE) AS landed_month,
+               count(*) AS objects FROM (
+            SELECT entity, landed_at, reason FROM ({_with_reason('stat_files', 'media', STAT_FIELDS)})
+            UNION ALL
+            SELECT entity, landed_at, reason FROM ({_with_reason('curve_files', 'media_engagement', CURVE_FIELDS)}))
+        WHERE reason IS NOT NULL GROUP BY 1, 2, 3""",
     "daily_media_performance": DAILY_MEDIA_PERFORMANCE,
     "snapshot_file_metadata": f"""
         SELECT entity, object_key, name_ok, media_id, snapshot_ts FROM ({_named('stat_files', 'media')})

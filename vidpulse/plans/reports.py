@@ -37,6 +37,26 @@ def classify_media(performance: DataFrame) -> DataFrame:
     )
 
 
+def retention_points(curve_objects: DataFrame) -> DataFrame:
+    """Per media's current curve: the count at the first position, the number of positions, and
+    the first position where the count falls below half of the first one (null when it never does).
+
+    Works on the curve's array in place, without exploding it.
+    """
+    newest = silver.newest_curves(curve_objects).where(F.size("engagement_data") > 0)
+    counts = F.col("engagement_data")
+    start = F.get(counts, 0)
+    below = F.filter(
+        F.transform(counts, lambda x, i: F.when(x < start / 2, i)), lambda i: i.isNotNull()
+    )
+    return newest.select(
+        "media_id", "snapshot_ts",
+        start.alias("start_count"),
+        F.size(counts).cast("bigint").alias("positions"),
+        F.get(below, 0).cast("int").alias("half_point_idx"),
+    )
+
+
 # ---------------------------------------------------------------- audience reports
 
 def rf_segments(audience: DataFrame) -> DataFrame:
@@ -67,6 +87,12 @@ def media_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summarize_media(gold.performance_from_raw(spark, base_dir))
 
 
+def curve_retention_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop-off of each media's current engagement curve: where it falls below half its start."""
+    use_utc(spark)
+    return retention_points(read_table(spark, base_dir, "curve_files"))
+
+
 def media_engagement_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each media's plays, play rate and watch hours with a three-level engagement class."""
     use_utc(spark)
