@@ -29,6 +29,24 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_or_empty(spark, path, f"{schema}, batch_id bigint")
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose another store.
+
+    The default store holds every key's state on the executor heap; state
+    here grows with the number of visitors and media, so it belongs in
+    RocksDB, which keeps it off-heap and on local disk and checkpoints only
+    the changes.  A query started once keeps the store recorded in its
+    checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def run_until_done(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -43,6 +61,7 @@ def run_until_done(
     unfinished micro-batch.  Scheduled runs use this; a continuously running
     deployment can start the same writer with a processing-time trigger.
     """
+    use_rocksdb_state(stream.sparkSession)
     writer = (
         stream.writeStream.foreachBatch(handler)
         .outputMode(output_mode)
