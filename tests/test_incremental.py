@@ -38,7 +38,7 @@ def test_failed_run_is_repeated_without_duplicates(spark, data_dir, work_dir):
     ingest.ingest_snapshots_run(spark, first, "media_engagement", f"{work_dir}/bronze", f"{work_dir}/state", 1)
     # A run that crashed after landing but before saving state: land batch 2 by hand, no state.
     rest = polls.where(F.col("polled_at") >= dt.datetime(2026, 6, 1))
-    state = read_state(spark, f"{work_dir}/state", ingest.SNAPSHOT_STATE)
+    _, state = read_state(spark, f"{work_dir}/state", ingest.SNAPSHOT_STATE)
     partial = ingest.changed_polls(rest, state).limit(3).select(
         "poll_id", "media_id", "snapshot_ts", "payload", F.lit("media_engagement").alias("entity"),
         F.lit(2).cast("bigint").alias("batch_id"))

@@ -52,7 +52,11 @@ def changed_polls(polls: DataFrame, state: DataFrame | None = None) -> DataFrame
     values (see ``canonical_digest``).  Columns: poll_id, media_id,
     snapshot_ts, payload, digest.
     """
-    usable = usable_polls(polls)
+    return changes_among_usable(usable_polls(polls), state)
+
+
+def changes_among_usable(usable: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """``changed_polls`` over polls already reduced by ``usable_polls``."""
     seed = None
     if state is not None:
         seen = state.select("media_id", "last_polled_at", "last_poll_id")
@@ -70,14 +74,14 @@ def changed_polls(polls: DataFrame, state: DataFrame | None = None) -> DataFrame
     )
 
 
-def next_snapshot_state(polls: DataFrame, state: DataFrame | None) -> DataFrame:
+def next_snapshot_state(usable: DataFrame, state: DataFrame | None) -> DataFrame:
     """State after a run: per media, the newest usable poll seen and its payload digest."""
-    usable = usable_polls(polls).select(
+    newest = usable.select(
         "media_id", F.col("polled_at").alias("last_polled_at"), F.col("poll_id").alias("last_poll_id"), "digest"
     )
     if state is not None:
-        usable = usable.unionByName(state.select(*usable.columns))
-    return latest_per_key(usable, ["media_id"], [F.col("last_polled_at"), F.col("last_poll_id")])
+        newest = newest.unionByName(state.select(*newest.columns))
+    return latest_per_key(newest, ["media_id"], [F.col("last_polled_at"), F.col("last_poll_id")])
 
 
 def ingest_snapshots_run(
@@ -90,18 +94,22 @@ def ingest_snapshots_run(
     A batch id that is already committed is not run again, so replaying a
     batch (as a restarted stream does) lands nothing twice; a batch that
     failed before its state was written is run again and rewrites its
-    partition.
+    partition.  The run's usable polls are parsed once and kept for its two
+    uses (the changes and the next state), then released.
     """
     use_utc(spark)
-    done = committed_batch(spark, state_dir)
+    done, state = read_state(spark, state_dir, SNAPSHOT_STATE)
     if done is None or batch_id > done:
-        state = read_state(spark, state_dir, SNAPSHOT_STATE)
-        changes = changed_polls(polls, state).select(
-            "poll_id", "media_id", "snapshot_ts", "payload",
-            F.lit(entity).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        land(changes, bronze_dir)
-        write_state(next_snapshot_state(polls, state), state_dir, batch_id)
+        usable = usable_polls(polls).persist()
+        try:
+            changes = changes_among_usable(usable, state).select(
+                "poll_id", "media_id", "snapshot_ts", "payload",
+                F.lit(entity).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            land(changes, bronze_dir)
+            write_state(next_snapshot_state(usable, state), state_dir, batch_id)
+        finally:
+            usable.unpersist()
     landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING)
     return landed.where((F.col("entity") == entity) & (F.col("batch_id") == batch_id))
 
@@ -198,9 +206,8 @@ def ingest_feed_run(
     lands nothing.  Returns the rows this run landed.
     """
     use_utc(spark)
-    done = committed_batch(spark, state_dir)
+    done, state = read_state(spark, state_dir, FEED_STATE)
     if done is None or batch_id > done:
-        state = read_state(spark, state_dir, FEED_STATE)
         taken, passes = feed_run(pages, state)
         rows = taken.select(
             "fetch_id", "page", "pos", "account_id", "record.*",

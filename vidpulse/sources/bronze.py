@@ -54,13 +54,17 @@ def write_state(df: DataFrame, path: str, batch_id: int) -> None:
     write_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
 
 
-def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The newest committed version of a state table, or None before the first run."""
-    versions = read_or_empty(spark, path, f"{schema}, batch_id bigint")
-    if versions.isEmpty():
-        return None
-    newest = versions.select(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+def read_state(spark: SparkSession, path: str, schema: str) -> tuple[int | None, DataFrame | None]:
+    """(newest committed batch id, that version of the state table); (None, None) before the first run.
+
+    The version is selected by its literal batch id, so writing the next
+    version later cannot change what the returned DataFrame holds.
+    """
+    newest = committed_batch(spark, path)
+    if newest is None:
+        return None, None
+    versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    return newest, versions.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def committed_batch(spark: SparkSession, state_path: str) -> int | None:

@@ -47,29 +47,48 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
 
 
-def run_until_done(
+def start(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
-    name: str | None = None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Process everything available now through ``handler`` and stop.
+    """Start processing everything available now through ``handler``; the query stops by itself.
 
-    The checkpoint folder keeps offsets and state, so a later call resumes
-    where this one stopped, and a call after a crash repeats only the
+    The checkpoint folder keeps offsets and state, so a later start resumes
+    where this one stopped, and a start after a crash repeats only the
     unfinished micro-batch.  Scheduled runs use this; a continuously running
     deployment can start the same writer with a processing-time trigger.
     """
     use_rocksdb_state(stream.sparkSession)
-    writer = (
+    return (
         stream.writeStream.foreachBatch(handler)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
+        .start()
     )
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
+
+
+def run_until_done(
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    output_mode: str = "update",
+) -> StreamingQuery:
+    """Process everything available now through ``handler`` and wait until done."""
+    query = start(stream, handler, checkpoint_dir, output_mode)
     query.awaitTermination()
     return query
+
+
+def wait_all(queries: list[StreamingQuery]) -> None:
+    """Wait for streams started together; the first failure is raised after all have stopped."""
+    failure = None
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as err:
+            failure = failure or err
+    if failure is not None:
+        raise failure

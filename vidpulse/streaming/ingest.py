@@ -22,7 +22,7 @@ from vidpulse.plans.ingest import (
 )
 from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, FEED_PAGES, POLLS
 from vidpulse.sources.bronze import committed_batch, read_landed
-from vidpulse.streaming.common import read_stream, run_until_done
+from vidpulse.streaming.common import read_stream, start, wait_all
 
 
 def run_ingest(
@@ -35,21 +35,27 @@ def run_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process everything landed so far on the three sources, carrying state between runs."""
+    """Process everything landed so far on the three sources, carrying state between runs.
+
+    The three streams run side by side; each keeps its own checkpoint and
+    state, so one failing does not disturb what the others committed.
+    """
+    queries = []
     for entity, landing in ((ENTITY_STATS, stats_landing), (ENTITY_CURVES, curves_landing)):
         polls = read_stream(spark, landing, POLLS, max_files_per_trigger)
 
         def handle(batch: DataFrame, batch_id: int, entity=entity) -> None:
             ingest_snapshots_run(spark, batch, entity, bronze_dir, f"{state_dir}/{entity}", batch_id)
 
-        run_until_done(polls, handle, f"{checkpoint_dir}/{entity}", output_mode="append")
+        queries.append(start(polls, handle, f"{checkpoint_dir}/{entity}", output_mode="append"))
 
     pages = read_stream(spark, feed_landing, FEED_PAGES, max_files_per_trigger)
 
     def handle_feed(batch: DataFrame, batch_id: int) -> None:
         ingest_feed_run(spark, batch, bronze_dir, f"{state_dir}/{ENTITY_VISITORS}", batch_id)
 
-    run_until_done(pages, handle_feed, f"{checkpoint_dir}/{ENTITY_VISITORS}", output_mode="append")
+    queries.append(start(pages, handle_feed, f"{checkpoint_dir}/{ENTITY_VISITORS}", output_mode="append"))
+    wait_all(queries)
 
 
 def landed_counts(spark: SparkSession, bronze_dir: str, state_dir: str) -> DataFrame:
