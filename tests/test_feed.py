@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from vidpulse.operators.feed import taken_records
 from vidpulse.plans.ingest import feed_run, pass_report

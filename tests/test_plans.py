@@ -1,8 +1,6 @@
 """Physical plans: no Python in batch jobs, aggregates instead of key windows, pruned scans, top-k."""
 
-from pyspark.sql import functions as F
 
-from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import activity, gold, reports, silver
 from vidpulse.sources.tables import read_table
 

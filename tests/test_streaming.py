@@ -1,6 +1,5 @@
 """Streaming jobs fed slice by slice, with a restart, end equal to the batch jobs."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
