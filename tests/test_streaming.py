@@ -31,6 +31,8 @@ def test_visitor_stream_equals_batch(spark, data_dir, work_dir):
         part.coalesce(1).write.mode("append").parquet(landing)
         if i != 1:
             visitors.run_visitor_stream(spark, landing, table, ckpt, "2027-01-01", max_files_per_trigger=1)
+        if i == 0:
+            visitors.compact_visitor_tables(spark, table)
     cols = [c for c in silver.fact_visitors(records).columns if c != "ingested_at"]
     assert _rows(visitors.read_current_visitors(spark, table), cols) == _rows(silver.fact_visitors(records), cols)
     audience = gold.audience_from_raw(spark, f"{data_dir}/odd", "2027-01-01")
@@ -49,6 +51,8 @@ def test_change_stream_with_late_polls_equals_batch(spark, data_dir, work_dir):
         part.coalesce(1).write.mode("append").parquet(landing)
         if i in (0, 3):
             changes.run_change_stream(spark, landing, table, ckpt, max_files_per_trigger=1)
+        if i == 0:
+            changes.compact_decisions(spark, table)
     cols = ["poll_id", "media_id", "snapshot_ts", "payload"]
     assert _rows(changes.read_changes(spark, table), cols) == _rows(ingest.changed_polls(polls), cols)
 
@@ -76,6 +80,8 @@ def test_media_stream_equals_batch(spark, data_dir, work_dir):
         c.coalesce(1).write.mode("append").parquet(c_land)
         if i != 1:
             media.run_media_stream(spark, s_land, c_land, table, ckpt, max_files_per_trigger=1)
+        if i == 0:
+            media.compact_media_table(spark, table)
     expected = gold.performance_from_raw(spark, folder)
     got = media.read_media_performance(spark, table)
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)

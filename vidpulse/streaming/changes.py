@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vidpulse.plans.ingest import usable_polls
 from vidpulse.schemas import POLLS
-from vidpulse.streaming.common import read_batches, read_stream, run_until_done, write_batch
+from vidpulse.streaming.common import compact, read_batches, read_stream, run_until_done, write_batch
 
 # The state functions below run in Python workers, which need not have this
 # package installed; pickling this module by value ships them with the job.
@@ -113,18 +113,28 @@ def decisions(polls: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> Dat
     )
 
 
-def read_changes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Kept polls after everything processed: each poll's latest decision, with its payload."""
-    log = read_batches(spark, f"{table_dir}/decisions", DECISIONS)
-    latest = log.groupBy("poll_id").agg(
+def latest_decisions(log: DataFrame) -> DataFrame:
+    """Each poll's latest decision, with the payload from whichever emission carried it (batch_id kept)."""
+    return log.groupBy("poll_id").agg(
         F.max("media_id").alias("media_id"),
         F.max("snapshot_ts").alias("snapshot_ts"),
         F.max("payload").alias("payload"),
         F.max_by("kept", "batch_id").alias("kept"),
+        F.max("batch_id").alias("batch_id"),
     )
+
+
+def read_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Kept polls after everything processed: each poll's latest decision, with its payload."""
+    latest = latest_decisions(read_batches(spark, f"{table_dir}/decisions", DECISIONS))
     return latest.where("kept").select("poll_id", "media_id", "snapshot_ts", "payload")
 
 
+def compact_decisions(spark: SparkSession, table_dir: str) -> None:
+    """Compact the decision log written by ``run_change_stream``; run it between stream runs."""
+    compact(spark, f"{table_dir}/decisions", DECISIONS, latest_decisions)
+
+
 def run_change_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
     horizon_days: int = DEFAULT_HORIZON_DAYS, max_files_per_trigger: int | None = None,

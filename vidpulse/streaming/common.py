@@ -25,8 +25,40 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=("batch_id
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batch partitions written under ``path`` (column batch_id included); empty when none."""
-    return read_or_empty(spark, path, f"{schema}, batch_id bigint")
+    """The rows of a batch-partitioned table (column batch_id included); empty when none.
+
+    When the table has been compacted, this is the newest compacted base
+    (see ``compact``) plus only the batch partitions written after it, so
+    the cost of reading stays bounded by what arrived since the last
+    compaction rather than by the table's whole history.
+    """
+    log = read_or_empty(spark, path, f"{schema}, batch_id bigint")
+    bases = read_or_empty(spark, f"{path}_base", f"{schema}, batch_id bigint, upto bigint")
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return log
+    base = bases.where(F.col("upto") == upto).drop("upto")
+    return base.unionByName(log.where(F.col("batch_id") > upto))
+
+
+def compact(
+    spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Write a compacted base of a batch-partitioned table; returns the last batch id it covers.
+
+    ``reduce`` maps the table's rows (with batch_id) to fewer rows that
+    readers resolve to the same result, keeping batch_id.  The base is
+    written under ``<path>_base/upto=<n>``; readers switch to it once it is
+    complete, and older partitions stay in place for the caller's retention
+    policy to remove.
+    """
+    rows = read_batches(spark, path, schema)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    reduced = reduce(rows.where(F.col("batch_id") <= upto))
+    write_partitions(reduced.withColumn("upto", F.lit(upto).cast("bigint")), f"{path}_base", ["upto"])
+    return upto
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"

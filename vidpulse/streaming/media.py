@@ -20,7 +20,7 @@ from vidpulse.operators.curves import inline_curve_totals
 from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import silver
 from vidpulse.schemas import CURVE_MEASURES, ENTITY_STATS, FACT_MEDIA_PERFORMANCE_COLUMNS, OBJECTS, STAT_FIELDS
-from vidpulse.streaming.common import read_batches, read_stream, run_until_done, write_batch
+from vidpulse.streaming.common import compact, read_batches, read_stream, run_until_done, write_batch
 
 PERFORMANCE_SCHEMA = (
     "media_id string, load_count bigint, play_count bigint, play_rate double, hours_watched double, "
@@ -66,10 +66,19 @@ def performance_rows(sides: DataFrame) -> DataFrame:
     ).select(*FACT_MEDIA_PERFORMANCE_COLUMNS)
 
 
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["media_id"], [F.col("batch_id")])
+
+
 def read_media_performance(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored gold media table: each media's row from the latest batch that wrote it."""
     rows = read_batches(spark, f"{table_dir}/performance", PERFORMANCE_SCHEMA)
-    return latest_per_key(rows, ["media_id"], [F.col("batch_id")]).drop("batch_id")
+    return _latest_rows(rows).drop("batch_id")
+
+
+def compact_media_table(spark: SparkSession, table_dir: str) -> None:
+    """Compact the media KPI log written by ``run_media_stream``; run it between stream runs."""
+    compact(spark, f"{table_dir}/performance", PERFORMANCE_SCHEMA, _latest_rows)
 
 
 def run_media_stream(

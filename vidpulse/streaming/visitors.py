@@ -19,7 +19,7 @@ from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import silver
 from vidpulse.schemas import FACT_AUDIENCE_COLUMNS, FACT_VISITORS_COLUMNS, VISITOR_ROWS
 from vidpulse.session import as_of_date
-from vidpulse.streaming.common import read_batches, read_stream, run_until_done, write_batch
+from vidpulse.streaming.common import compact, read_batches, read_stream, run_until_done, write_batch
 
 LOG_SCHEMA = (
     "visitor_key string, created_at timestamp, last_active_at timestamp, last_event_key string, "
@@ -27,6 +27,7 @@ LOG_SCHEMA = (
     "org_name string, org_title string, browser string, browser_version string, platform string, "
     "mobile boolean, landed_at timestamp, batch_key string, ingested_at timestamp"
 )
+AUDIENCE_SCHEMA = f"{LOG_SCHEMA}, recency_days int, frequency bigint, visitor_segment string"
 DELTA_SCHEMA = "platform string, delta bigint"
 
 
@@ -41,10 +42,11 @@ def preferred_records(records: DataFrame) -> DataFrame:
 
 
 def current_from_log(log: DataFrame) -> DataFrame:
-    """Current row per visitor from the log: best by the silver ranking, earliest write on a tie."""
+    """Current row per visitor from the log (batch_id kept): best by the silver ranking,
+    earliest write on a tie."""
     ranked = log.withColumn("_earliest", -F.col("batch_id"))
     order = silver.visitor_preference(ranked.drop("ingested_at", "batch_id", "_earliest")) + [F.col("_earliest")]
-    return latest_per_key(ranked, ["visitor_key"], order).drop("_earliest", "batch_id")
+    return latest_per_key(ranked, ["visitor_key"], order).drop("_earliest")
 
 
 def read_current_visitors(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -55,10 +57,23 @@ def read_current_visitors(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_audience(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored gold audience table (fact_audience_insights columns)."""
-    log = read_batches(spark, f"{table_dir}/audience", f"{LOG_SCHEMA}, recency_days int, frequency bigint, visitor_segment string")
+    log = read_batches(spark, f"{table_dir}/audience", AUDIENCE_SCHEMA)
     return current_from_log(log).select(*FACT_AUDIENCE_COLUMNS)
 
 
+def compact_visitor_tables(spark: SparkSession, table_dir: str) -> None:
+    """Compact the visitor, audience and platform-count logs written by ``run_visitor_stream``.
+
+    Run it between stream runs, so that every batch it covers is committed.
+    """
+    compact(spark, f"{table_dir}/log", LOG_SCHEMA, current_from_log)
+    compact(spark, f"{table_dir}/audience", AUDIENCE_SCHEMA, current_from_log)
+    compact(
+        spark, f"{table_dir}/platform_deltas", DELTA_SCHEMA,
+        lambda rows: rows.groupBy("platform").agg(F.sum("delta").alias("delta"), F.max("batch_id").alias("batch_id")),
+    )
+
+
 def read_platform_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running platform distribution: platform, count, share, from the summed count changes."""
     deltas = read_batches(spark, f"{table_dir}/platform_deltas", DELTA_SCHEMA)
