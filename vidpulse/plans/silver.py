@@ -85,6 +85,33 @@ def valid_objects(objects: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def typed_objects(objects: DataFrame, entity: str) -> DataFrame:
+    """Every object with its name parts, ``reason`` (null when valid) and typed values.
+
+    Values are null for objects that are set aside.  The result holds no
+    VARIANT column, so it can be cached or stored; jobs that need both the
+    quarantine and the valid rows compute it once and split it.
+    """
+    flagged = classify_objects(objects, entity)
+    obj = F.col("obj")
+    if entity == ENTITY_STATS:
+        values = stat_values(obj)
+    else:
+        values = [
+            J.number(J.field(obj, "engagement")).alias("engagement"),
+            J.whole_number_array(obj, "engagement_data").alias("engagement_data"),
+            J.whole_number_array(obj, "rewatch_data").alias("rewatch_data"),
+        ]
+    return flagged.select("object_key", "landed_at", "media_id", "snapshot_ts", "reason", *values)
+
+
+def set_aside(typed: DataFrame, entity: str) -> DataFrame:
+    """Quarantine rows (entity, object_key, landed_at, reason) of ``typed_objects``."""
+    return typed.where(F.col("reason").isNotNull()).select(
+        F.lit(entity).alias("entity"), "object_key", "landed_at", "reason"
+    )
+
+
 # ---------------------------------------------------------------- statistics
 
 def stat_values(obj: F.Column) -> list:
@@ -97,36 +124,37 @@ def stat_values(obj: F.Column) -> list:
     return out
 
 
-def stat_snapshots(stat_objects: DataFrame) -> DataFrame:
-    """Every valid statistics object as a typed row keyed by object_key."""
-    valid = valid_objects(stat_objects, ENTITY_STATS)
-    return valid.select("object_key", *stat_values(F.col("obj")), "media_id", "snapshot_ts")
+def stat_snapshots(stat_objects: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """Every valid statistics object as a typed row keyed by object_key.
+
+    ``typed`` may pass an already computed ``typed_objects`` of the same objects.
+    """
+    typed = typed if typed is not None else typed_objects(stat_objects, ENTITY_STATS)
+    return typed.where(F.col("reason").isNull()).select(
+        "object_key", *STAT_FIELDS, "media_id", "snapshot_ts"
+    )
 
 
-def fact_media(stat_objects: DataFrame) -> DataFrame:
+def fact_media(stat_objects: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Newest valid snapshot per media (ties: greatest object_key), in silver column order.
 
     Objects count by the stamp in their name, not by when they landed, so a
     late object takes its place in time; invalid objects never win.
     """
-    snaps = stat_snapshots(stat_objects)
+    snaps = stat_snapshots(stat_objects, typed)
     newest = latest_per_key(snaps, ["media_id"], [F.col("snapshot_ts"), F.col("object_key")])
     return newest.select(*FACT_MEDIA_COLUMNS)
 
 
 # ---------------------------------------------------------------- engagement curves
 
-def curve_snapshots(curve_objects: DataFrame) -> DataFrame:
+def curve_snapshots(curve_objects: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Every valid curve object: object_key, landed_at, media_id, snapshot_ts, engagement,
     engagement_data and rewatch_data (array<bigint> of counts under the whole-number rule;
-    null when missing or not arrays)."""
-    valid = valid_objects(curve_objects, ENTITY_CURVES)
-    obj = F.col("obj")
-    return valid.select(
-        "object_key", "landed_at", "media_id", "snapshot_ts",
-        J.number(J.field(obj, "engagement")).alias("engagement"),
-        J.whole_number_array(obj, "engagement_data").alias("engagement_data"),
-        J.whole_number_array(obj, "rewatch_data").alias("rewatch_data"),
+    null when missing or not arrays).  ``typed`` may pass a computed ``typed_objects``."""
+    typed = typed if typed is not None else typed_objects(curve_objects, ENTITY_CURVES)
+    return typed.where(F.col("reason").isNull()).select(
+        "object_key", "landed_at", "media_id", "snapshot_ts", "engagement", "engagement_data", "rewatch_data"
     )
 
 
@@ -140,15 +168,15 @@ def curve_history(curve_objects: DataFrame) -> DataFrame:
     )
 
 
-def newest_curves(curve_objects: DataFrame) -> DataFrame:
+def newest_curves(curve_objects: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """The newest valid curve object per media, chosen before its arrays are looked at."""
-    snaps = curve_snapshots(curve_objects).drop("landed_at")
+    snaps = curve_snapshots(curve_objects, typed).drop("landed_at")
     return latest_per_key(snaps, ["media_id"], [F.col("snapshot_ts"), F.col("object_key")])
 
 
-def fact_media_engagement(curve_objects: DataFrame) -> DataFrame:
+def fact_media_engagement(curve_objects: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Newest valid curve per media in long form; a newest curve without positions gives no rows."""
-    rows = explode_curve(newest_curves(curve_objects), ["media_id", "snapshot_ts", "engagement"])
+    rows = explode_curve(newest_curves(curve_objects, typed), ["media_id", "snapshot_ts", "engagement"])
     return rows.select(*FACT_MEDIA_ENGAGEMENT_COLUMNS)
 
 
@@ -257,12 +285,20 @@ def query_flatten_visitor_records(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def build_fact_media(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Silver fact_media: set invalid objects aside, keep the newest valid snapshot per media."""
+    """Silver fact_media: set invalid objects aside, keep the newest valid snapshot per media.
+
+    Objects are parsed once; the typed result feeds both the quarantine
+    table and the fact table, and is released afterwards.
+    """
     use_utc(spark)
     out_dir = out_dir or new_work_dir(spark, "warehouse")
     objects = read_table(spark, base_dir, "stat_files")
-    overwrite_parquet(quarantined(objects, ENTITY_STATS), f"{out_dir}/quarantine/media")
-    return overwrite_parquet(fact_media(objects), f"{out_dir}/silver/fact_media")
+    typed = typed_objects(objects, ENTITY_STATS).persist()
+    try:
+        overwrite_parquet(set_aside(typed, ENTITY_STATS), f"{out_dir}/quarantine/media")
+        return overwrite_parquet(fact_media(objects, typed), f"{out_dir}/silver/fact_media")
+    finally:
+        typed.unpersist()
 
 
 def build_fact_media_engagement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -270,8 +306,14 @@ def build_fact_media_engagement(spark: SparkSession, base_dir: str, out_dir: str
     use_utc(spark)
     out_dir = out_dir or new_work_dir(spark, "warehouse")
     objects = read_table(spark, base_dir, "curve_files")
-    overwrite_parquet(quarantined(objects, ENTITY_CURVES), f"{out_dir}/quarantine/media_engagement")
-    return overwrite_parquet(fact_media_engagement(objects), f"{out_dir}/silver/fact_media_engagement")
+    typed = typed_objects(objects, ENTITY_CURVES).persist()
+    try:
+        overwrite_parquet(set_aside(typed, ENTITY_CURVES), f"{out_dir}/quarantine/media_engagement")
+        return overwrite_parquet(
+            fact_media_engagement(objects, typed), f"{out_dir}/silver/fact_media_engagement"
+        )
+    finally:
+        typed.unpersist()
 
 
 def build_fact_visitors(
