@@ -90,9 +90,16 @@ def visitor_stream_handler(spark: SparkSession, table_dir: str, as_of=None):
         emitted = emitted.persist()
         try:
             log_dir = f"{table_dir}/log"
-            previous = current_from_log(
-                read_batches(spark, log_dir, LOG_SCHEMA).where(F.col("batch_id") < batch_id)
+            # Every emission is the visitor's best row so far, so its previous
+            # platform is that of its latest earlier emission; only three
+            # columns of the log are read.
+            previous = (
+                read_batches(spark, log_dir, LOG_SCHEMA)
+                .where(F.col("batch_id") < batch_id)
+                .select("visitor_key", "platform", "batch_id")
                 .join(emitted.select("visitor_key"), "visitor_key", "left_semi")
+                .groupBy("visitor_key")
+                .agg(F.max_by("platform", "batch_id").alias("platform"))
             )
             gained = emitted.where(F.col("platform").isNotNull()).select("visitor_key", "platform", F.lit(1).alias("d"))
             lost = previous.where(F.col("platform").isNotNull()).select("visitor_key", "platform", F.lit(-1).alias("d"))
