@@ -63,3 +63,15 @@ def test_bronze_landing_round_trip_keeps_text_and_microseconds(spark, data_dir,
     again = read_landed(spark, f"{work_dir}/bronze",
                         "poll_id bigint, media_id string, snapshot_ts timestamp, payload string, entity string, batch_id bigint")
     assert again.count() == polls.count()
+
+
+def test_folder_inventory_counts_rows_per_file_and_keeps_empty_files(spark, data_dir, work_dir):
+    from vidpulse.sources.landed import folder_inventory
+
+    polls = read_table(spark, f"{data_dir}/sf0.001", "stat_polls")
+    root = os.path.join(work_dir, "parts")
+    polls.repartition(3).write.parquet(root)
+    polls.limit(0).coalesce(1).write.mode("append").parquet(root)
+    inventory = folder_inventory(spark, root)
+    counts = sorted(r.row_count for r in inventory.collect())
+    assert len(counts) == 4 and counts[0] == 0 and sum(counts) == polls.count()
