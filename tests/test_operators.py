@@ -16,7 +16,7 @@ def test_latest_per_key_null_loses_unless_alone(spark):
     rows = [("a", None, "e1"), ("a", dt.datetime(2026, 1, 3), "e2"), ("a", dt.datetime(2026, 1, 5), "e3"),
             ("b", None, "e4"), ("c", dt.datetime(2026, 1, 5), "e5"), ("c", dt.datetime(2026, 1, 5), "e6")]
     df = spark.createDataFrame(rows, "k string, t timestamp, e string")
-    got = {r.k: r.e for r in latest_per_key(df, ["k"], [F.col("t"), F.col("e")]).collect()}
+    got = {r.k: r.e for r in latest_per_key(df, ["k"], ["t", "e"]).collect()}
     assert got == {"a": "e3", "b": "e4", "c": "e6"}
 
 

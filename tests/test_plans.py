@@ -22,7 +22,7 @@ def test_latest_per_key_is_an_aggregate_not_a_window(spark, data_dir):
     records = read_table(spark, f"{data_dir}/sf0.001", "visitor_records")
     text = plan(silver.current_visitors(records))
     assert "Window" not in text
-    assert "partial_max_by" in text
+    assert "partial_max(" in text
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):

@@ -81,7 +81,7 @@ def next_snapshot_state(usable: DataFrame, state: DataFrame | None) -> DataFrame
     )
     if state is not None:
         newest = newest.unionByName(state.select(*newest.columns))
-    return latest_per_key(newest, ["media_id"], [F.col("last_polled_at"), F.col("last_poll_id")])
+    return latest_per_key(newest, ["media_id"], ["last_polled_at", "last_poll_id"])
 
 
 def ingest_snapshots_run(
@@ -186,7 +186,7 @@ def next_feed_state(passes: DataFrame, state: DataFrame | None) -> DataFrame:
     )
     if state is not None:
         latest = latest.unionByName(state.select(*latest.columns))
-    return latest_per_key(latest, ["account_id"], [F.col("last_fetched_at"), F.col("last_fetch_id")])
+    return latest_per_key(latest, ["account_id"], ["last_fetched_at", "last_fetch_id"])
 
 
 FEED_LANDING = (
@@ -257,7 +257,7 @@ def poll_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 def performance_from_polls(stat_polls: DataFrame, curve_polls: DataFrame) -> DataFrame:
     """Gold-style media KPIs from each media's last changed statistics and curve polls."""
     def newest(changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes.drop("digest"), ["media_id"], [F.col("snapshot_ts"), F.col("poll_id")])
+        return latest_per_key(changes.drop("digest"), ["media_id"], ["snapshot_ts", "poll_id"])
 
     stats = newest(changed_polls(stat_polls)).select(
         *silver.stat_values(parse_object(F.col("payload"))), "media_id", "snapshot_ts"

@@ -142,7 +142,7 @@ def fact_media(stat_objects: DataFrame, typed: DataFrame | None = None) -> DataF
     late object takes its place in time; invalid objects never win.
     """
     snaps = stat_snapshots(stat_objects, typed)
-    newest = latest_per_key(snaps, ["media_id"], [F.col("snapshot_ts"), F.col("object_key")])
+    newest = latest_per_key(snaps, ["media_id"], ["snapshot_ts", "object_key"])
     return newest.select(*FACT_MEDIA_COLUMNS)
 
 
@@ -171,7 +171,7 @@ def curve_history(curve_objects: DataFrame) -> DataFrame:
 def newest_curves(curve_objects: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """The newest valid curve object per media, chosen before its arrays are looked at."""
     snaps = curve_snapshots(curve_objects, typed).drop("landed_at")
-    return latest_per_key(snaps, ["media_id"], [F.col("snapshot_ts"), F.col("object_key")])
+    return latest_per_key(snaps, ["media_id"], ["snapshot_ts", "object_key"])
 
 
 def fact_media_engagement(curve_objects: DataFrame, typed: DataFrame | None = None) -> DataFrame:
@@ -216,12 +216,13 @@ def flatten_visitors(records: DataFrame) -> DataFrame:
     return records.select("batch_key", "landed_at", *flat_visitor_columns())
 
 
-def visitor_preference(flat: DataFrame) -> list:
-    """Ranking of a visitor's records: latest activity, then greatest last_event_key,
-    landed_at and batch_key; the remaining columns only make exact ties deterministic."""
+def visitor_preference(flat: DataFrame) -> list[str]:
+    """Ranking of a visitor's records, as column names: latest activity, then greatest
+    last_event_key, landed_at and batch_key; the remaining columns only make exact ties
+    deterministic."""
     leading = ["last_active_at", "last_event_key", "landed_at", "batch_key"]
     rest = [c for c in flat.columns if c not in leading and c != "visitor_key"]
-    return [F.col(c) for c in leading + rest]
+    return leading + rest
 
 
 def current_visitors(records: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def daily_latest_polls(polls: DataFrame) -> DataFrame:
         F.to_date("polled_at").alias("day"),
         *silver.stat_values(F.col("obj")),
     )
-    last = latest_per_key(usable, ["media_id", "day"], [F.col("polled_at"), F.col("poll_id")])
+    last = latest_per_key(usable, ["media_id", "day"], ["polled_at", "poll_id"])
     return last.select("media_id", "day", "polled_at", "load_count", "play_count", "hours_watched")
 
 
@@ -84,13 +84,13 @@ def daily_performance(stat_objects: DataFrame, curve_objects: DataFrame) -> Data
     snaps = silver.stat_snapshots(stat_objects).withColumn("day", F.to_date("snapshot_ts"))
     daily_stat = latest_per_key(
         snaps.select("media_id", "day", "snapshot_ts", "object_key", "play_count", "play_rate", "hours_watched"),
-        ["media_id", "day"], [F.col("snapshot_ts"), F.col("object_key")],
+        ["media_id", "day"], ["snapshot_ts", "object_key"],
     ).select("media_id", "day", F.struct("snapshot_ts", "play_count", "play_rate", "hours_watched").alias("_stat"))
 
     curves = curve_object_totals(curve_objects).withColumn("day", F.to_date("snapshot_ts"))
     daily_curve = latest_per_key(
         curves.select("media_id", "day", "snapshot_ts", "object_key", "engagement_points", "total_engagement_count"),
-        ["media_id", "day"], [F.col("snapshot_ts"), F.col("object_key")],
+        ["media_id", "day"], ["snapshot_ts", "object_key"],
     ).select("media_id", "day", F.struct("engagement_points", "total_engagement_count").alias("_curve"))
 
     last_day = snaps.select(F.max("day")).scalar()

@@ -67,7 +67,7 @@ def performance_rows(sides: DataFrame) -> DataFrame:
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["media_id"], [F.col("batch_id")])
+    return latest_per_key(rows, ["media_id"], ["batch_id"])
 
 
 def read_media_performance(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -32,20 +32,23 @@ DELTA_SCHEMA = "platform string, delta bigint"
 
 
 def preferred_records(records: DataFrame) -> DataFrame:
-    """Streaming aggregation: the preferred flat record per visitor (silver ranking)."""
+    """Streaming aggregation: the preferred flat record per visitor (silver ranking).
+
+    The state holds one struct per visitor, ranking fields first, so the
+    greatest struct is the preferred record.
+    """
     flat = silver.flatten_visitors(records)
     order = silver.visitor_preference(flat)
-    rest = [c for c in flat.columns if c != "visitor_key"]
-    return flat.groupBy("visitor_key").agg(
-        F.max_by(F.struct(*rest), F.struct(*order)).alias("_best")
-    ).select("visitor_key", "_best.*")
+    return flat.groupBy("visitor_key").agg(F.max(F.struct(*order)).alias("_best")).select(
+        "visitor_key", "_best.*"
+    )
 
 
 def current_from_log(log: DataFrame) -> DataFrame:
     """Current row per visitor from the log (batch_id kept): best by the silver ranking,
     earliest write on a tie."""
     ranked = log.withColumn("_earliest", -F.col("batch_id"))
-    order = silver.visitor_preference(ranked.drop("ingested_at", "batch_id", "_earliest")) + [F.col("_earliest")]
+    order = silver.visitor_preference(ranked.drop("ingested_at", "batch_id", "_earliest")) + ["_earliest"]
     return latest_per_key(ranked, ["visitor_key"], order).drop("_earliest")
 
 
