@@ -296,7 +296,79 @@ RETENTION_POINTS = f"""
     FROM starts s"""
 
 
+_FEED_PASSES = """
+    pages AS (
+        SELECT * FROM feed_pages
+        QUALIFY row_number() OVER (PARTITION BY fetch_id, page ORDER BY fetched_at) = 1),
+    passes AS (
+        SELECT fetch_id, any_value(account_id) AS account_id, min(fetched_at) AS fetched_at
+        FROM feed_pages GROUP BY fetch_id),
+    ordered AS (
+        SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY fetched_at, fetch_id) AS n FROM passes),
+    firsts AS (
+        SELECT p.fetch_id, len(p.visitors) > 0 AS has_first,
+               CASE WHEN len(p.visitors) > 0 THEN p.visitors[1].visitor_key END AS first_key
+        FROM pages p JOIN (SELECT fetch_id, min(page) AS page FROM pages GROUP BY fetch_id) m
+          ON p.fetch_id = m.fetch_id AND p.page = m.page),
+    chain AS (
+        SELECT o.account_id, o.n, o.fetch_id, o.fetched_at, CAST(NULL AS VARCHAR) AS before,
+               CASE WHEN f.has_first THEN f.first_key END AS after
+        FROM ordered o JOIN firsts f ON f.fetch_id = o.fetch_id WHERE o.n = 1
+        UNION ALL
+        SELECT o.account_id, o.n, o.fetch_id, o.fetched_at, c.after,
+               CASE WHEN f.has_first THEN f.first_key ELSE c.after END
+        FROM chain c JOIN ordered o ON o.account_id = c.account_id AND o.n = c.n + 1
+        JOIN firsts f ON f.fetch_id = o.fetch_id),
+    records AS (
+        SELECT fetch_id, page, per_page, len(visitors) AS size,
+               CAST(generate_subscripts(visitors, 1) - 1 AS INTEGER) AS pos, unnest(visitors) AS v
+        FROM pages),
+    limits AS (
+        SELECT c.fetch_id, c.before,
+               (SELECT min(page) FROM pages p WHERE p.fetch_id = c.fetch_id AND len(p.visitors) < p.per_page) AS last_page,
+               (SELECT min(r.page * 1000000 + r.pos) FROM records r
+                 WHERE r.fetch_id = c.fetch_id AND r.v.visitor_key = c.before) AS cut
+        FROM chain c),
+    taken AS (
+        SELECT r.fetch_id, CAST(r.page AS INTEGER) AS page, r.pos, c.account_id, r.v.visitor_key AS visitor_key,
+               r.v.created_at AS created_at
+        FROM records r JOIN limits l ON l.fetch_id = r.fetch_id JOIN chain c ON c.fetch_id = r.fetch_id
+        WHERE (l.last_page IS NULL OR r.page <= l.last_page)
+          AND (l.cut IS NULL OR r.page * 1000000 + r.pos < l.cut))"""
+
+def _profile() -> str:
+    from vidpulse.schemas import RAW_TABLES
+
+    parts = []
+    for table, schema in RAW_TABLES.items():
+        for field in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
+                f"'{field.dataType.simpleString()}' AS data_type, count(*) AS row_count, "
+                f"count({field.name}) AS non_null_count FROM {table}"
+            )
+    return " UNION ALL ".join(parts)
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "table_profile": _profile(),
+    "incremental_ingest_run": f"""
+        WITH RECURSIVE {_FEED_PASSES}
+        SELECT 'media' AS entity, (SELECT count(*) FROM ({_changes('stat_polls')})) AS landed
+        UNION ALL SELECT 'media_engagement', (SELECT count(*) FROM ({_changes('curve_polls')}))
+        UNION ALL SELECT 'visitors', (SELECT count(*) FROM taken)""",
+    "ingest_visitor_feed": f"""
+        WITH RECURSIVE {_FEED_PASSES}
+        SELECT fetch_id, page, pos, account_id, visitor_key FROM taken""",
+    "stream_visitor_feed": f"""
+        WITH RECURSIVE {_FEED_PASSES}
+        SELECT fetch_id, page, pos, account_id, visitor_key FROM taken""",
+    "feed_checkpoints": f"""
+        WITH RECURSIVE {_FEED_PASSES}
+        SELECT c.fetch_id, c.account_id, c.fetched_at, c.before AS checkpoint_before, c.after AS checkpoint_after,
+               count(t.fetch_id) AS new_records, max({_iso('t.created_at')}) AS last_created_at
+        FROM chain c LEFT JOIN taken t ON t.fetch_id = c.fetch_id
+        GROUP BY c.fetch_id, c.account_id, c.fetched_at, c.before, c.after""",
     "media_counter_regressions": COUNTER_REGRESSIONS,
     "curve_retention_points": RETENTION_POINTS,
     "quarantine_summary": f"""
