@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions.tiers import hours_class, play_rate_class, visitor_segment
-from vidpulse.operators.curves import curve_totals
+from vidpulse.operators.curves import curve_totals, inline_curve_totals
 from vidpulse.plans import silver
-from vidpulse.schemas import FACT_AUDIENCE_COLUMNS, FACT_MEDIA_PERFORMANCE_COLUMNS
+from vidpulse.schemas import CURVE_MEASURES, FACT_AUDIENCE_COLUMNS, FACT_MEDIA_PERFORMANCE_COLUMNS
 from vidpulse.session import as_of_date, new_work_dir, use_utc
 from vidpulse.sources.sinks import overwrite_parquet
 from vidpulse.sources.tables import read_table
@@ -23,7 +23,25 @@ def media_performance(fact_media: DataFrame, fact_media_engagement: DataFrame) -
     and curves are chosen independently, and snapshot_ts and engagement come
     from the statistics side.
     """
-    totals = curve_totals(fact_media_engagement, ["media_id"])
+    return with_curve_totals(fact_media, curve_totals(fact_media_engagement, ["media_id"]))
+
+
+def media_performance_from_curves(fact_media: DataFrame, newest_curves: DataFrame) -> DataFrame:
+    """The same KPIs from each media's newest curve as arrays (engagement_data, rewatch_data).
+
+    The totals are computed on each curve's row, so the positions are never
+    exploded into rows and shuffled; a newest curve without positions gives
+    four nulls, as a media without curve rows does.
+    """
+    measures = inline_curve_totals(F.col("engagement_data"), F.col("rewatch_data"))
+    totals = newest_curves.select("media_id", measures.alias("_m")).select(
+        "media_id", *[F.col(f"_m.{c}").alias(c) for c in CURVE_MEASURES]
+    )
+    return with_curve_totals(fact_media, totals)
+
+
+def with_curve_totals(fact_media: DataFrame, totals: DataFrame) -> DataFrame:
+    """Left-join one row of curve measures per media and add the play-rate and hours tiers."""
     joined = fact_media.join(totals, "media_id", "left")
     return joined.select(
         *[c for c in FACT_MEDIA_PERFORMANCE_COLUMNS if c not in ("play_rate_class", "hours_class")],
@@ -52,8 +70,8 @@ def audience_insights(fact_visitors: DataFrame, as_of: Column) -> DataFrame:
 def performance_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """fact_media_performance computed straight from the raw object tables (not stored)."""
     stats = silver.fact_media(read_table(spark, base_dir, "stat_files"))
-    curves = silver.fact_media_engagement(read_table(spark, base_dir, "curve_files"))
-    return media_performance(stats, curves)
+    curves = silver.newest_curves(read_table(spark, base_dir, "curve_files"))
+    return media_performance_from_curves(stats, curves)
 
 
 def audience_from_raw(spark: SparkSession, base_dir: str, as_of=None, ingested_at=None) -> DataFrame:

@@ -17,7 +17,6 @@ from vidpulse.functions import json_values as J
 from vidpulse.functions.json_values import canonical_digest, parse_object
 from vidpulse.functions.times import parse_iso_utc
 from vidpulse.operators.changes import mark_changes
-from vidpulse.operators.curves import explode_curve
 from vidpulse.operators.feed import taken_records
 from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import gold, silver
@@ -268,8 +267,7 @@ def performance_from_polls(stat_polls: DataFrame, curve_polls: DataFrame) -> Dat
         J.whole_number_array(F.col("obj"), "engagement_data").alias("engagement_data"),
         J.whole_number_array(F.col("obj"), "rewatch_data").alias("rewatch_data"),
     )
-    positions = explode_curve(arrays, ["media_id"])
-    return gold.media_performance(stats, positions)
+    return gold.media_performance_from_curves(stats, arrays)
 
 
 def media_performance_from_polls(spark: SparkSession, base_dir: str) -> DataFrame:

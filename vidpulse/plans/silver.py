@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from vidpulse.functions import json_values as J
 from vidpulse.functions.names import snapshot_name_parts
 from vidpulse.functions.times import parse_iso_utc
-from vidpulse.operators.curves import curve_totals, explode_curve
+from vidpulse.operators.curves import explode_curve, inline_curve_totals
 from vidpulse.operators.latest import latest_per_key
 from vidpulse.schemas import (
     CURVE_FIELDS,
+    CURVE_MEASURES,
     ENTITY_CURVES,
     ENTITY_STATS,
     FACT_MEDIA_COLUMNS,
@@ -181,9 +182,12 @@ def fact_media_engagement(curve_objects: DataFrame, typed: DataFrame | None = No
 
 
 def snapshot_curve_totals(curve_objects: DataFrame) -> DataFrame:
-    """Totals of every valid curve object with at least one position."""
-    rows = curve_history(curve_objects)
-    return curve_totals(rows, ["object_key", "media_id", "snapshot_ts"])
+    """Totals of every valid curve object with at least one position, computed on each curve's row."""
+    measures = inline_curve_totals(F.col("engagement_data"), F.col("rewatch_data"))
+    snaps = curve_snapshots(curve_objects).select("object_key", "media_id", "snapshot_ts", measures.alias("_m"))
+    return snaps.where(F.col("_m").isNotNull()).select(
+        "object_key", "media_id", "snapshot_ts", *[F.col(f"_m.{c}").alias(c) for c in CURVE_MEASURES]
+    )
 
 
 # ---------------------------------------------------------------- visitors

@@ -10,10 +10,10 @@ from vidpulse.functions.names import snapshot_name_parts
 from vidpulse.functions.tiers import hours_class, play_rate_class
 from vidpulse.functions.times import wall_clock_to_utc
 from vidpulse.operators.changes import with_previous
-from vidpulse.operators.curves import curve_totals, explode_curve
+from vidpulse.operators.curves import inline_curve_totals
 from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import silver
-from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS
+from vidpulse.schemas import CURVE_MEASURES, ENTITY_CURVES, ENTITY_STATS
 from vidpulse.session import use_utc
 from vidpulse.sources.tables import read_table
 
@@ -65,10 +65,11 @@ def media_daily_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def curve_object_totals(curve_objects: DataFrame) -> DataFrame:
     """Every valid curve object with its totals; objects without positions carry null totals."""
-    snaps = silver.curve_snapshots(curve_objects).drop("landed_at")
-    positions = explode_curve(snaps, ["object_key"])
-    totals = curve_totals(positions, ["object_key"])
-    return snaps.select("object_key", "media_id", "snapshot_ts").join(totals, "object_key", "left")
+    measures = inline_curve_totals(F.col("engagement_data"), F.col("rewatch_data"))
+    snaps = silver.curve_snapshots(curve_objects).select("object_key", "media_id", "snapshot_ts", measures.alias("_m"))
+    return snaps.select(
+        "object_key", "media_id", "snapshot_ts", *[F.col(f"_m.{c}").alias(c) for c in CURVE_MEASURES]
+    )
 
 
 def daily_performance(stat_objects: DataFrame, curve_objects: DataFrame) -> DataFrame:
