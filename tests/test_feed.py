@@ -12,6 +12,7 @@ from tests.feed_brute import brute_feed
 
 
 def _record(key):
+    """A visitor record made up for the test."""
     return (key, "2026-01-01T00:00:00Z", "2026-01-01T00:00:00Z", "e", 1, 1, None, None, None)
 
 

@@ -11,6 +11,7 @@ from vidpulse.functions.times import parse_iso_utc, wall_clock_to_utc
 
 
 def test_whole_number_and_number_rules(spark):
+    # Payload values made up for the test.
     rows = [
         ('{"a": 6000}', 6000, 6000.0),
         ('{"a": 6000.0}', 6000, 6000.0),
@@ -31,6 +32,7 @@ def test_whole_number_and_number_rules(spark):
 
 
 def test_parse_object_rejects_non_objects(spark):
+    # Truncated, HTML and repeated-key bodies below are made up for the test.
     texts = ['{"a": 1}', "  \n{\"a\": 1}", "[1, 2]", '{"a": 1', "", None, "<html></html>", '"text"', '{"a": 1, "a": 2}']
     df = spark.createDataFrame([(t,) for t in texts], "body string")
     got = [r.ok for r in df.select(J.parse_object(F.col("body")).isNotNull().alias("ok")).collect()]

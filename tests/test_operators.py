@@ -21,6 +21,7 @@ def test_latest_per_key_null_loses_unless_alone(spark):
 
 
 def test_explode_curve_lengths_and_elements(spark):
+    # Curve bodies, including malformed elements, are made up for the test.
     bodies = [
         ("x1", '{"engagement_data": [5, 4], "rewatch_data": [1]}', [(0, 5, 1), (1, 4, None)]),
         ("x2", '{"engagement_data": [5], "rewatch_data": [1, 2]}', [(0, 5, 1)]),
@@ -83,6 +84,7 @@ def test_mark_changes_keeps_a_b_a(spark):
 
 
 def test_changed_polls_compare_json_values(spark):
+    # Polls, including the failed and garbled ones, are made up for the test.
     t = dt.datetime(2026, 1, 1)
     polls = [
         (1, 1, "m", t, 200, '{"load_count": 1, "play_count": 2}'),
