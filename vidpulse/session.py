@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 AS_OF_CONF = "spark.vidpulse.asOf"
 """Session setting holding the as-of date (yyyy-MM-dd) for recency figures."""
 
+_default_as_of: str | None = None
+
+
+def set_default_as_of(as_of: str | None) -> None:
+    """Set the as-of date an application uses when neither the call nor the session names one."""
+    global _default_as_of
+    _default_as_of = as_of
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
@@ -58,9 +66,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def as_of_date(spark: SparkSession, as_of=None) -> Column:
-    """The as-of date as a column: the argument, else the session setting, else today."""
+    """The as-of date as a column: the argument, else the session setting, else the
+    application default, else today."""
     if as_of is None:
         as_of = spark.conf.get(AS_OF_CONF, None)
+    if as_of is None:
+        as_of = _default_as_of
     if as_of is None:
         return F.current_date()
     return F.lit(str(as_of)).cast("date")
