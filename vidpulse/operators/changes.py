@@ -36,28 +36,27 @@ def with_previous(
     values = F.struct(*[F.col(c) for c in columns])
     rows = df.withColumn("_chunk", chunk).withColumn("_values", values)
     inner = Window.partitionBy(key, "_chunk").orderBy(*order)
-    rows = rows.withColumn("_prev", F.lag("_values").over(inner)).withColumn(
-        "_first", F.row_number().over(inner) == 1
-    )
-    # The per-chunk summary is an aggregate, combined map-side, so it
-    # shuffles one row per (key, chunk) per task rather than every row.
-    summary = rows.groupBy(key, "_chunk").agg(
-        F.max_by("_values", F.struct(*order)).alias("_last")
+    whole_chunk = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (
+        rows.withColumn("_prev", F.lag("_values").over(inner))
+        .withColumn("_first", F.row_number().over(inner) == 1)
+        .withColumn("_chunk_last", F.last("_values").over(whole_chunk))
     )
+    # Only the first row of each chunk needs a value from outside its chunk:
+    # the last value of the key's previous chunk.  Those rows (one per chunk)
+    # are windowed per key and put back by a union, so no join is needed and
+    # both branches read the same windowed rows.
     across = Window.partitionBy(key).orderBy("_chunk")
-    summary = summary.select(key, "_chunk", F.lag("_last").over(across).alias("_carry"))
-    rows = rows.join(summary, [key, "_chunk"], "left")
-    carry = F.col("_carry")
+    first = rows.where(F.col("_first")).withColumn("_prev", F.lag("_chunk_last").over(across))
     if seed is not None:
         seeded = seed.select(key, F.struct(*[F.col(c) for c in columns]).alias("_seed"))
-        rows = rows.join(seeded, [key], "left")
-        carry = F.coalesce(carry, F.col("_seed"))
-    prev = F.when(F.col("_first"), carry).otherwise(F.col("_prev"))
-    rows = rows.withColumn("_prev", prev)
+        first = first.join(seeded, [key], "left").withColumn(
+            "_prev", F.coalesce(F.col("_prev"), F.col("_seed"))
+        ).drop("_seed")
+    rows = rows.where(~F.col("_first")).unionByName(first)
     for c in columns:
         rows = rows.withColumn(f"prev_{c}", F.col("_prev").getField(c))
-    drop = ["_chunk", "_values", "_prev", "_first", "_carry"] + (["_seed"] if seed is not None else [])
-    return rows.drop(*drop)
+    return rows.drop("_chunk", "_values", "_prev", "_first", "_chunk_last")
 
 
 def mark_changes(
