@@ -3,9 +3,9 @@
 A window partitioned by key alone puts every row of a key in one task, which
 stalls a job when one key holds a large share of the data.  Here rows are
 windowed per (key, chunk) instead, where chunk is a coarse ordering bucket
-such as the day.  The first row of each chunk takes its predecessor from a
-small per-chunk summary (the last row of the key's preceding chunk), so a hot
-key spreads over as many tasks as it has chunks.
+such as the day.  The first row of each chunk takes its predecessor (the last
+row of the key's preceding chunk) from a window over those first rows only,
+one per chunk, so a hot key spreads over as many tasks as it has chunks.
 """
 
 from __future__ import annotations
