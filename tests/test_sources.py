@@ -75,3 +75,20 @@ def test_folder_inventory_counts_rows_per_file_and_keeps_empty_files(spark, data
     inventory = folder_inventory(spark, root)
     counts = sorted(r.row_count for r in inventory.collect())
     assert len(counts) == 4 and counts[0] == 0 and sum(counts) == polls.count()
+
+
+def test_parquet_parts_with_different_columns_merge_by_name(spark, data_dir, work_dir):
+    from vidpulse.plans.validation import union_parquet_parts, union_parts
+
+    polls = read_table(spark, f"{data_dir}/sf0.001", "stat_polls")
+    even = polls.where(F.col("poll_id") % 2 == 0).drop("http_status")
+    odd = polls.where(F.col("poll_id") % 2 == 1).select(*reversed(polls.columns))
+    even.write.parquet(f"{work_dir}/a")
+    odd.write.parquet(f"{work_dir}/b")
+    merged = union_parquet_parts(spark, [f"{work_dir}/a", f"{work_dir}/b"]).select(*polls.columns)
+    expected = union_parts([even, odd]).select(*polls.columns)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert merged.where(F.col("http_status").isNull()).count() == even.count()
+    import pytest
+    with pytest.raises(ValueError):
+        union_parts([])
