@@ -25,7 +25,7 @@ def _takes_folder(fn) -> bool:
 
 # Every job or query that reads the raw tables from a folder, by function name.
 QUERIES = {
-    name: fn
+    name.removeprefix("query_"): fn
     for module in (silver, gold, reports, activity, timeline, validation, ingest, refresh, quality)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_") and _takes_folder(fn)
