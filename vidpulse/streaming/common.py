@@ -84,6 +84,7 @@ def start(
     handler: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     output_mode: str = "update",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start processing everything available now through ``handler``; the query stops by itself.
 
@@ -91,15 +92,31 @@ def start(
     where this one stopped, and a start after a crash repeats only the
     unfinished micro-batch.  Scheduled runs use this; a continuously running
     deployment can start the same writer with a processing-time trigger.
+
+    Stateful operators split their state into ``state_partitions`` parts
+    (default: the cluster's default parallelism, one per core), fixed when
+    the query first starts and kept in its checkpoint.  The session's shuffle
+    setting, sized for batch jobs, is only borrowed for the start.
     """
-    use_rocksdb_state(stream.sparkSession)
-    return (
+    spark = stream.sparkSession
+    use_rocksdb_state(spark)
+    if state_partitions is None:
+        try:
+            state_partitions = spark.sparkContext.defaultParallelism
+        except Exception:  # sessions without a local context keep their setting
+            state_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = (
         stream.writeStream.foreachBatch(handler)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    batch_setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", batch_setting)
 
 
 def run_until_done(
@@ -107,9 +124,10 @@ def run_until_done(
     handler: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     output_mode: str = "update",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process everything available now through ``handler`` and wait until done."""
-    query = start(stream, handler, checkpoint_dir, output_mode)
+    query = start(stream, handler, checkpoint_dir, output_mode, state_partitions)
     query.awaitTermination()
     return query
 
