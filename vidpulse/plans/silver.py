@@ -89,9 +89,10 @@ def valid_objects(objects: DataFrame, entity: str) -> DataFrame:
 def typed_objects(objects: DataFrame, entity: str) -> DataFrame:
     """Every object with its name parts, ``reason`` (null when valid) and typed values.
 
-    Values are null for objects that are set aside.  The result holds no
-    VARIANT column, so it can be cached or stored; jobs that need both the
-    quarantine and the valid rows compute it once and split it.
+    Values are read from any body that is a JSON object, but only rows with
+    a null reason are usable.  The result holds no VARIANT column, so it can
+    be cached or stored; jobs that need both the quarantine and the valid
+    rows compute it once and split it.
     """
     flagged = classify_objects(objects, entity)
     obj = F.col("obj")

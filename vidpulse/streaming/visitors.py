@@ -1,8 +1,9 @@
 """Current visitors, their gold audience rows and the platform distribution, kept from a record stream.
 
-The preferred record per visitor is a streaming ``max_by`` aggregation: the
-state store holds one ranking tuple and row per visitor, and each micro-batch
-emits the visitors that received records.  Every emitted row is appended to
+The preferred record per visitor is a streaming aggregation, the greatest of
+one struct per record with the ranking fields first: the state store holds
+one such struct per visitor, and each micro-batch emits the visitors that
+received records.  Every emitted row is appended to
 a batch-partitioned log; the current table takes, per visitor, the best row
 of the log, and among identical rows the earliest, so ingested_at is when the
 row last changed.  Exact repeats and late records with older activity leave
