@@ -138,6 +138,7 @@ def compact_decisions(spark: SparkSession, table_dir: str) -> None:
 def run_change_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
     horizon_days: int = DEFAULT_HORIZON_DAYS, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Process all polls landed so far, appending decisions under each micro-batch id."""
     polls = read_stream(spark, landing_dir, POLLS, max_files_per_trigger)
@@ -145,4 +146,4 @@ def run_change_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{table_dir}/decisions", batch_id)
 
-    run_until_done(decisions(polls, horizon_days), handle, checkpoint_dir)
+    run_until_done(decisions(polls, horizon_days), handle, checkpoint_dir, state_partitions=state_partitions)

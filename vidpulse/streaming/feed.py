@@ -151,7 +151,7 @@ def read_landed_feed(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def run_feed_stream(
     spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> None:
     """Process all feed pages landed so far, landing taken records per pass."""
     pages = read_stream(spark, landing_dir, FEED_PAGES, max_files_per_trigger)
@@ -163,4 +163,4 @@ def run_feed_stream(
         ).select("fetch_id", "page", "pos", "account_id", "r.*")
         write_batch(rows, bronze_dir, batch_id, partition_by=("fetch_id", "batch_id"))
 
-    run_until_done(taken_stream(pages), handle, checkpoint_dir)
+    run_until_done(taken_stream(pages), handle, checkpoint_dir, state_partitions=state_partitions)

@@ -83,7 +83,7 @@ def compact_media_table(spark: SparkSession, table_dir: str) -> None:
 
 def run_media_stream(
     spark: SparkSession, stats_landing: str, curves_landing: str, table_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> None:
     """Process every statistics and curve object landed so far into the stored gold media table."""
     stats = read_stream(spark, stats_landing, OBJECTS, max_files_per_trigger)
@@ -92,4 +92,4 @@ def run_media_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(performance_rows(batch), f"{table_dir}/performance", batch_id)
 
-    run_until_done(newest_sides(stats, curves), handle, checkpoint_dir)
+    run_until_done(newest_sides(stats, curves), handle, checkpoint_dir, state_partitions=state_partitions)

@@ -127,8 +127,11 @@ LOG_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in LOG_SCHEMA.split(",")]
 
 def run_visitor_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-    as_of=None, max_files_per_trigger: int | None = None,
+    as_of=None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> None:
     """Process all visitor records landed so far into the stored visitor, audience and platform tables."""
     records = read_stream(spark, landing_dir, VISITOR_ROWS, max_files_per_trigger)
-    run_until_done(preferred_records(records), visitor_stream_handler(spark, table_dir, as_of), checkpoint_dir)
+    run_until_done(
+        preferred_records(records), visitor_stream_handler(spark, table_dir, as_of), checkpoint_dir,
+        state_partitions=state_partitions,
+    )
