@@ -115,3 +115,14 @@ def test_counter_regressions_on_built_snapshots(spark):
                                      "load_count bigint, play_count bigint, visitors bigint")
     got = sorted((r.object_key, r.metric, r.previous, r.current, r.dropped_by) for r in regressions(df).collect())
     assert got == [("k2", "load_count", 10, 9, 1), ("k3", "play_count", 6, 4, 2)]
+
+
+def test_top_by_frequency_ranks_nulls_last_and_ties_by_key(spark):
+    from vidpulse.plans.reports import top_by_frequency
+
+    rows = [("b", 5, 1), ("a", 5, 2), ("c", None, 3), ("d", 9, None), ("e", 1, 0)]
+    df = spark.createDataFrame(rows, "visitor_key string, frequency bigint, recency_days int")
+    got = [(r["rank"], r.visitor_key) for r in top_by_frequency(df, 4).collect()]
+    assert got == [(1, "d"), (2, "a"), (3, "b"), (4, "e")]
+    got = [(r["rank"], r.visitor_key) for r in top_by_frequency(df, 10).collect()]
+    assert got == [(1, "d"), (2, "a"), (3, "b"), (4, "e"), (5, "c")]

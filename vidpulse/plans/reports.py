@@ -6,11 +6,12 @@ to collect or render.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions.tiers import engagement_class, rf_segment
 from vidpulse.operators.distribution import value_counts, with_share
+from vidpulse.operators.topk import numbered
 from vidpulse.plans import gold, silver
 from vidpulse.session import use_utc
 from vidpulse.sources.tables import read_table
@@ -69,9 +70,10 @@ def rf_segments(audience: DataFrame) -> DataFrame:
 def top_by_frequency(audience: DataFrame, k: int = 10) -> DataFrame:
     """The k visitors with the highest frequency (nulls last, ties by key), ranked 1..k."""
     order = [F.col("frequency").desc_nulls_last(), F.col("visitor_key").asc()]
-    top = audience.select("visitor_key", "frequency", "recency_days").orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return top.select(rank.alias("rank"), "visitor_key", "frequency", "recency_days")
+    columns = ["visitor_key", "frequency", "recency_days"]
+    top = audience.select(*columns).orderBy(*order).limit(k)
+    key = [F.col("frequency").isNull(), -F.col("frequency"), F.col("visitor_key")]
+    return numbered(top, key, columns)
 
 
 def first_by_key(df: DataFrame, key: str, n: int) -> DataFrame:

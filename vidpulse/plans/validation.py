@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions import json_values as J
 from vidpulse.operators.profile import profile
+from vidpulse.operators.topk import numbered
 from vidpulse.plans import silver
 from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, RAW_TABLES, STAT_FIELDS
 from vidpulse.session import use_utc
@@ -82,16 +83,18 @@ def bronze_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def head_and_tail(df: DataFrame, order: str, columns: Sequence[str], n: int = 5) -> DataFrame:
-    """First and last n rows by ``order``: position ('first' or 'last') and n (1.. from that end).
+    """First and last n rows by the numeric column ``order``: position ('first' or 'last') and
+    n (1.. counted from that end).
 
     Each end is a top-n (a bounded sort per task), not a full sort.
     """
-    def end(label: str, ordering) -> DataFrame:
+    def end(label: str, ascending: bool) -> DataFrame:
+        ordering = F.col(order).asc() if ascending else F.col(order).desc()
         rows = df.select(*columns).orderBy(ordering).limit(n)
-        number = F.row_number().over(Window.orderBy(ordering)).cast("int")
-        return rows.select(F.lit(label).alias("position"), number.alias("n"), *columns)
+        key = [F.col(order) if ascending else -F.col(order)]
+        return numbered(rows, key, columns, "n").select(F.lit(label).alias("position"), "n", *columns)
 
-    return end("first", F.col(order).asc()).unionByName(end("last", F.col(order).desc()))
+    return end("first", True).unionByName(end("last", False))
 
 
 def table_preview(spark: SparkSession, base_dir: str) -> DataFrame:
