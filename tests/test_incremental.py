@@ -80,3 +80,21 @@ def test_upserts_in_runs_equal_rebuild(spark, data_dir, work_dir):
     for i, part in enumerate(late_first.randomSplit([0.3, 0.3, 0.4], seed=3)):
         media = refresh.upsert_media_table(spark, part, f"{work_dir}/media")
     assert _keys(media, *media.columns) == _keys(silver.fact_media(objects), *media.columns)
+
+
+def test_own_landings_feed_the_silver_jobs(spark, data_dir, work_dir):
+    from vidpulse.plans import gold
+    from vidpulse.sources.bronze import landed_snapshots_as_objects
+
+    folder = f"{data_dir}/odd"
+    for table, entity in (("stat_polls", "media"), ("curve_polls", "media_engagement")):
+        ingest.ingest_snapshots_run(spark, read_table(spark, folder, table), entity, f"{work_dir}/bronze",
+                                    f"{work_dir}/state/{entity}", 1)
+    landed = ingest.read_landed(spark, f"{work_dir}/bronze", ingest.SNAPSHOT_LANDING)
+    stats = landed_snapshots_as_objects(landed, "media")
+    curves = landed_snapshots_as_objects(landed, "media_engagement")
+    from_landing = gold.media_performance_from_curves(silver.fact_media(stats), silver.newest_curves(curves))
+    from_polls = ingest.performance_from_polls(read_table(spark, folder, "stat_polls"),
+                                               read_table(spark, folder, "curve_polls"))
+    cols = [c for c in from_polls.columns if c != "snapshot_ts"]
+    assert _keys(from_landing, *cols) == _keys(from_polls, *cols)

@@ -72,3 +72,20 @@ def committed_batch(spark: SparkSession, state_path: str) -> int | None:
     versions = read_or_empty(spark, state_path, "batch_id bigint")
     row = versions.agg(F.max("batch_id")).first()
     return None if row is None else row[0]
+
+
+def landed_snapshots_as_objects(landed: DataFrame, entity: str, zone: str = "America/Los_Angeles") -> DataFrame:
+    """Our own snapshot landings in the object-table shape (object_key, landed_at, body).
+
+    Each landed payload becomes one object named
+    ``raw-data/<folder>/<entity>_<media_id>_<yyyyMMdd_HHmmss>.json``, the stamp
+    being the snapshot time as wall-clock time in ``zone``, as in
+    one-file-per-object landings.  The silver jobs then read both layouts
+    the same way.  landed_at is the snapshot time.
+    """
+    folder = "media" if entity == "media" else entity
+    stamp = F.date_format(F.from_utc_timestamp(F.col("snapshot_ts"), zone), "yyyyMMdd_HHmmss")
+    key = F.concat(F.lit(f"raw-data/{folder}/{entity}_"), F.col("media_id"), F.lit("_"), stamp, F.lit(".json"))
+    return landed.where(F.col("entity") == entity).select(
+        key.alias("object_key"), F.col("snapshot_ts").alias("landed_at"), F.col("payload").alias("body")
+    )
