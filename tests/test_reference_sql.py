@@ -59,6 +59,7 @@ QUERIES = {
     "media_counter_regressions": quality.media_counter_regressions,
     "quarantine_summary": quality.quarantine_summary,
     "curve_retention_points": reports.curve_retention_points,
+    "media_weekly_gains": timeline.media_weekly_gains,
 }
 
 

@@ -350,7 +350,21 @@ def _profile() -> str:
     return " UNION ALL ".join(parts)
 
 
+WEEKLY_GAINS = f"""
+    SELECT media_id, CAST(date_trunc('week', snapshot_ts) AS DATE) AS week_start, count(*) AS snapshots,
+           CAST(sum(plays_gained) AS BIGINT) AS plays_gained, CAST(sum(loads_gained) AS BIGINT) AS loads_gained,
+           sum(hours_gained) AS hours_gained
+    FROM (SELECT media_id, snapshot_ts,
+                 play_count - lag(play_count) OVER w AS plays_gained,
+                 load_count - lag(load_count) OVER w AS loads_gained,
+                 hours_watched - lag(hours_watched) OVER w AS hours_gained
+          FROM ({STAT_SNAPSHOTS})
+          WINDOW w AS (PARTITION BY media_id ORDER BY snapshot_ts, object_key))
+    GROUP BY 1, 2"""
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "media_weekly_gains": WEEKLY_GAINS,
     "table_profile": _profile(),
     "incremental_ingest_run": f"""
         WITH RECURSIVE {_FEED_PASSES}

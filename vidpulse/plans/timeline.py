@@ -35,6 +35,24 @@ def stat_timeline(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def weekly_gains(timeline: DataFrame) -> DataFrame:
+    """Per media and week (Monday start, by snapshot date): snapshots, and plays, loads and watch
+    hours gained within the week, summing the gains between consecutive snapshots."""
+    week = F.to_date(F.date_trunc("week", F.col("snapshot_ts")))
+    return timeline.groupBy("media_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("plays_gained").alias("plays_gained"),
+        F.sum("loads_gained").alias("loads_gained"),
+        F.sum("hours_gained").alias("hours_gained"),
+    )
+
+
+def media_weekly_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly growth of each media's plays, loads and watch hours."""
+    use_utc(spark)
+    return weekly_gains(stat_timeline(silver.stat_snapshots(read_table(spark, base_dir, "stat_files"))))
+
+
 def media_stat_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return stat_timeline(silver.stat_snapshots(read_table(spark, base_dir, "stat_files")))
