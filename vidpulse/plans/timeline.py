@@ -112,9 +112,11 @@ def daily_performance(stat_objects: DataFrame, curve_objects: DataFrame) -> Data
         ["media_id", "day"], ["snapshot_ts", "object_key"],
     ).select("media_id", "day", F.struct("engagement_points", "total_engagement_count").alias("_curve"))
 
-    last_day = snaps.select(F.max("day")).scalar()
+    # The grid and its last day come from the per-(media, day) rows, so the
+    # statistics objects are read and parsed once.
+    last_day = daily_stat.select(F.max("day")).scalar()
     grid = (
-        snaps.groupBy("media_id").agg(F.min("day").alias("_first"))
+        daily_stat.groupBy("media_id").agg(F.min("day").alias("_first"))
         .select("media_id", "_first", F.explode(F.sequence(F.col("_first"), last_day)).alias("day"))
     )
     curve_media = daily_curve.join(grid.select("media_id", "_first").distinct(), "media_id", "left_semi")
