@@ -12,7 +12,9 @@ from vidpulse.sources.tables import read_table
 def test_approx_distinct_counts_are_within_five_percent(spark, data_dir):
     for folder in (f"{data_dir}/odd", f"{data_dir}/sf0.01"):
         exact_daily = {r.day: r.active_visitors for r in activity.daily_active_visitors(spark, folder).collect()}
-        approx_daily = {r.day: r.active_visitors for r in activity.approx_daily_active_visitors(spark, folder).collect()}
+        approx_daily = {
+            r.day: r.active_visitors for r in activity.approx_daily_active_visitors(spark, folder).collect()
+        }
         assert set(approx_daily) == set(exact_daily)
         assert all(abs(approx_daily[d] - n) <= 0.05 * n for d, n in exact_daily.items())
 
@@ -23,7 +25,9 @@ def test_approx_distinct_counts_are_within_five_percent(spark, data_dir):
             .groupBy(F.col("user_agent_details.platform").alias("platform"))
             .agg(F.count_distinct("visitor_key").alias("n")).collect()
         }
-        approx = {r.platform: r.visitors for r in activity.approx_distinct_visitors_by_platform(spark, folder).collect()}
+        approx = {
+            r.platform: r.visitors for r in activity.approx_distinct_visitors_by_platform(spark, folder).collect()
+        }
         assert set(approx) == set(exact)
         assert all(abs(approx[p] - n) <= 0.05 * n for p, n in exact.items())
 

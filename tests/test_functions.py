@@ -26,7 +26,9 @@ def test_whole_number_and_number_rules(spark):
     ]
     df = spark.createDataFrame(rows, "body string, whole bigint, num double")
     obj = J.parse_object(F.col("body"))
-    got = df.select("whole", "num", J.whole_number(J.field(obj, "a")).alias("w"), J.number(J.field(obj, "a")).alias("n"))
+    got = df.select(
+        "whole", "num", J.whole_number(J.field(obj, "a")).alias("w"), J.number(J.field(obj, "a")).alias("n")
+    )
     for r in got.collect():
         assert r.w == r.whole and r.n == r.num, r
 

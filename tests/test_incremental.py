@@ -21,13 +21,15 @@ def test_split_runs_equal_one_run(spark, data_dir, work_dir):
     landed = []
     for run, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:]), start=1):
         part = polls.where((F.col("polled_at") >= lo) & (F.col("polled_at") < hi))
-        landed += _keys(ingest.ingest_snapshots_run(spark, part, "media", f"{work_dir}/bronze", f"{work_dir}/state", run), "poll_id")
+        run_rows = ingest.ingest_snapshots_run(spark, part, "media", f"{work_dir}/bronze", f"{work_dir}/state", run)
+        landed += _keys(run_rows, "poll_id")
     assert sorted(landed) == whole
     again = ingest.ingest_snapshots_run(spark, polls, "media", f"{work_dir}/bronze", f"{work_dir}/state", 9)
     assert again.count() == 0
     committed_before = ingest.committed_snapshots(spark, f"{work_dir}/bronze", f"{work_dir}/state", "media").count()
     ingest.ingest_snapshots_run(spark, polls, "media", f"{work_dir}/bronze", f"{work_dir}/state", 2)
-    assert ingest.committed_snapshots(spark, f"{work_dir}/bronze", f"{work_dir}/state", "media").count() == committed_before
+    after = ingest.committed_snapshots(spark, f"{work_dir}/bronze", f"{work_dir}/state", "media").count()
+    assert after == committed_before
     committed = ingest.committed_snapshots(spark, f"{work_dir}/bronze", f"{work_dir}/state", "media")
     assert _keys(committed, "poll_id") == whole
 

@@ -44,7 +44,8 @@ def test_explode_curve_lengths_and_elements(spark):
     totals = {r.k: r for r in curve_totals(explode_curve(arrays, ["k"]), ["k"]).collect()}
     assert (totals["x6"].engagement_points, totals["x6"].total_engagement_count) == (5, 10)
     assert totals["x6"].avg_engagement_per_second == 5.0
-    inline = {r.k: r.m for r in arrays.select("k", inline_curve_totals(F.col("engagement_data"), F.col("rewatch_data")).alias("m")).collect()}
+    measures = inline_curve_totals(F.col("engagement_data"), F.col("rewatch_data"))
+    inline = {r.k: r.m for r in arrays.select("k", measures.alias("m")).collect()}
     for k in totals:
         t, m = totals[k], inline[k]
         assert (m.engagement_points, m.total_engagement_count, m.total_rewatch_count, m.avg_engagement_per_second) == (
@@ -66,7 +67,8 @@ def test_with_previous_matches_brute_force_across_chunks(spark):
     rows = []
     for rid in range(400):
         key = "hot" if rng.random() < 0.5 else f"k{rng.randint(0, 5)}"
-        rows.append((key, dt.datetime(2026, 1, 1) + dt.timedelta(hours=rng.randint(0, 24 * 20)), rid, rng.randint(0, 3)))
+        at = dt.datetime(2026, 1, 1) + dt.timedelta(hours=rng.randint(0, 24 * 20))
+        rows.append((key, at, rid, rng.randint(0, 3)))
     df = spark.createDataFrame(rows, "k string, ts timestamp, id bigint, v bigint")
     got = with_previous(df, "k", ["ts", "id"], ["v"], F.date_trunc("day", F.col("ts")))
     expected = _brute_previous(rows)
@@ -97,7 +99,9 @@ def test_changed_polls_compare_json_values(spark):
         (8, 4, "m", t + dt.timedelta(hours=6), 200, '{"load_count": 1, "play_count": 2, "x": null}'),
         (9, 1, "n", t, 200, '{"load_count": 1, "play_count": 2}'),
     ]
-    df = spark.createDataFrame(polls, "poll_id bigint, run_id bigint, media_id string, polled_at timestamp, http_status int, payload string")
+    df = spark.createDataFrame(
+        polls, "poll_id bigint, run_id bigint, media_id string, polled_at timestamp, http_status int, payload string"
+    )
     assert sorted(r.poll_id for r in changed_polls(df).collect()) == [1, 5, 7, 8, 9]
 
 

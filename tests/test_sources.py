@@ -56,12 +56,11 @@ def test_bronze_landing_round_trip_keeps_text_and_microseconds(spark, data_dir,
         F.lit("media").alias("entity"), (F.col("poll_id") % 3).alias("batch_id"),
     )
     land(polls, f"{work_dir}/bronze")
-    back = read_landed(spark, f"{work_dir}/bronze",
-                       "poll_id bigint, media_id string, snapshot_ts timestamp, payload string, entity string, batch_id bigint")
+    schema = "poll_id bigint, media_id string, snapshot_ts timestamp, payload string, entity string, batch_id bigint"
+    back = read_landed(spark, f"{work_dir}/bronze", schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, polls.collect()), key=repr)
     land(polls.where("batch_id = 1"), f"{work_dir}/bronze")
-    again = read_landed(spark, f"{work_dir}/bronze",
-                        "poll_id bigint, media_id string, snapshot_ts timestamp, payload string, entity string, batch_id bigint")
+    again = read_landed(spark, f"{work_dir}/bronze", schema)
     assert again.count() == polls.count()
 
 

@@ -66,7 +66,8 @@ def test_feed_stream_with_split_passes_equals_batch(spark, data_dir, work_dir):
             feed.run_feed_stream(spark, landing, bronze, ckpt, max_files_per_trigger=1)
     cols = ["fetch_id", "page", "pos", "account_id", "visitor_key"]
     taken, _ = taken_records(pages)
-    expected = _rows(taken.select("fetch_id", "page", "pos", "account_id", F.col("record.visitor_key").alias("visitor_key")), cols)
+    taken = taken.select("fetch_id", "page", "pos", "account_id", F.col("record.visitor_key").alias("visitor_key"))
+    expected = _rows(taken, cols)
     assert _rows(feed.read_landed_feed(spark, bronze), cols) == expected
 
 
