@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.plans import silver
 from vidpulse.sources.bronze import land, read_landed
-from vidpulse.sources.landed import read_landed_objects, read_landed_visitors
+from vidpulse.sources.landed import corrupt_visitor_files, read_landed_objects, read_landed_visitors
 from vidpulse.sources.tables import read_table
 
 
@@ -43,7 +43,11 @@ def test_landed_visitor_batches_give_the_same_flat_records(spark, data_dir, work
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8") as handle:
             json.dump(rows, handle, indent=2)
+    broken = os.path.join(root, "raw-data", "visitors", "visitors_20260101_000000_batch_2.json")
+    with open(broken, "w", encoding="utf-8") as handle:
+        handle.write('[{"visitor_key": "vX", "created_at": ')  # truncated on purpose, made up for the test
     landed = read_landed_visitors(spark, root, prefix=f"file:{root}/")
+    assert [r.file_path.endswith("batch_2.json") for r in corrupt_visitor_files(spark, root).collect()] == [True]
     cols = [c for c in silver.flatten_visitors(records).columns if c != "landed_at"]
     got = sorted(map(tuple, silver.flatten_visitors(landed).select(*cols).collect()), key=repr)
     want = sorted(map(tuple, silver.flatten_visitors(records).select(*cols).collect()), key=repr)
