@@ -109,14 +109,14 @@ def ingest_snapshots_run(
             write_state(next_snapshot_state(usable, state), state_dir, batch_id)
         finally:
             usable.unpersist()
-    landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING)
-    return landed.where((F.col("entity") == entity) & (F.col("batch_id") == batch_id))
+    landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING, entity)
+    return landed.where(F.col("batch_id") == batch_id)
 
 
 def committed_snapshots(spark: SparkSession, bronze_dir: str, state_dir: str, entity: str) -> DataFrame:
     """Landed snapshot rows of committed batches only (a failed run's leftovers are ignored)."""
     done = committed_batch(spark, state_dir)
-    landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING).where(F.col("entity") == entity)
+    landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING, entity)
     if done is None:
         return landed.limit(0)
     return landed.where(F.col("batch_id") <= done)
@@ -200,9 +200,9 @@ def ingest_feed_run(
 ) -> DataFrame:
     """One resumable feed run: land each pass's new records as one visitor batch, then save checkpoints.
 
-    A pass's records land together under (entity='visitors', batch_id) and
-    carry their fetch_id, so each pass is one batch; a pass taking nothing
-    lands nothing.  Returns the rows this run landed.
+    A pass's records land together in their own folder (entity='visitors',
+    batch_id, fetch_id), so each pass is one bronze batch; a pass taking
+    nothing lands nothing.  Returns the rows this run landed.
     """
     use_utc(spark)
     done, state = read_state(spark, state_dir, FEED_STATE)
@@ -212,10 +212,10 @@ def ingest_feed_run(
             "fetch_id", "page", "pos", "account_id", "record.*",
             F.lit(ENTITY_VISITORS).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        land(rows, bronze_dir)
+        land(rows, bronze_dir, ("entity", "batch_id", "fetch_id"))
         write_state(next_feed_state(passes, state), state_dir, batch_id)
-    landed = read_landed(spark, bronze_dir, FEED_LANDING)
-    return landed.where((F.col("entity") == ENTITY_VISITORS) & (F.col("batch_id") == batch_id))
+    landed = read_landed(spark, bronze_dir, FEED_LANDING, ENTITY_VISITORS)
+    return landed.where(F.col("batch_id") == batch_id)
 
 
 def ingest_visitor_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,14 +35,20 @@ def land(df: DataFrame, path: str, partition_by=("entity", "batch_id")) -> None:
     )
 
 
-def read_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows landed under ``path`` (partition columns included in ``schema``); empty when none."""
+def read_landed(spark: SparkSession, path: str, schema: str, entity: str | None = None) -> DataFrame:
+    """Rows landed under ``path`` (partition columns included in ``schema``); empty when none.
+
+    With ``entity``, only that entity's folder is read, so entities may use
+    different partition layouts below it (visitor landings add one folder
+    per feed pass).
+    """
+    reader = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+    target = path
+    if entity is not None:
+        reader = reader.option("basePath", path)
+        target = f"{path.rstrip('/')}/entity={entity}"
     try:
-        return (
-            spark.read.schema(schema)
-            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(path)
-        )
+        return reader.json(target)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)

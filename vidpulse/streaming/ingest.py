@@ -65,7 +65,7 @@ def landed_counts(spark: SparkSession, bronze_dir: str, state_dir: str) -> DataF
         rows = committed_snapshots(spark, bronze_dir, f"{state_dir}/{entity}", entity)
         parts.append(rows.agg(F.count(F.lit(1)).alias("landed")).select(F.lit(entity).alias("entity"), "landed"))
     done = committed_batch(spark, f"{state_dir}/{ENTITY_VISITORS}")
-    feed = read_landed(spark, bronze_dir, FEED_LANDING).where(F.col("entity") == ENTITY_VISITORS)
+    feed = read_landed(spark, bronze_dir, FEED_LANDING, ENTITY_VISITORS)
     feed = feed.where(F.col("batch_id") <= done) if done is not None else feed.limit(0)
     parts.append(feed.agg(F.count(F.lit(1)).alias("landed")).select(F.lit(ENTITY_VISITORS).alias("entity"), "landed"))
     out = parts[0]
