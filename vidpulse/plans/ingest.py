@@ -271,5 +271,6 @@ def performance_from_polls(stat_polls: DataFrame, curve_polls: DataFrame) -> Dat
 
 
 def media_performance_from_polls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media KPIs straight from the polled responses: each media's last changed statistics and curve."""
     use_utc(spark)
     return performance_from_polls(read_table(spark, base_dir, "stat_polls"), read_table(spark, base_dir, "curve_polls"))

@@ -102,16 +102,19 @@ def media_engagement_class(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def play_rate_class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of media in each play-rate tier of the gold media table."""
     use_utc(spark)
     return value_counts(gold.performance_from_raw(spark, base_dir), "play_rate_class", "media")
 
 
 def hours_class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of media in each watch-hours tier of the gold media table."""
     use_utc(spark)
     return value_counts(gold.performance_from_raw(spark, base_dir), "hours_class", "media")
 
 
 def visitor_segment_distribution(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Number of visitors in each frequency segment of the gold audience table."""
     use_utc(spark)
     return value_counts(gold.audience_from_raw(spark, base_dir, as_of), "visitor_segment", "visitors")
 
@@ -133,16 +136,19 @@ def browser_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visitor_rf_segments(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Recency-frequency segment (Active, Infrequent or Dormant) of every current visitor."""
     use_utc(spark)
     return rf_segments(gold.audience_from_raw(spark, base_dir, as_of))
 
 
 def rf_segment_distribution(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Number of current visitors in each recency-frequency segment."""
     use_utc(spark)
     return value_counts(visitor_rf_segments(spark, base_dir, as_of), "rf_segment", "count")
 
 
 def top_visitors_by_frequency(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The ten current visitors with the highest frequency, ranked, with their recency."""
     use_utc(spark)
     return top_by_frequency(gold.audience_from_raw(spark, base_dir, as_of), 10)
 

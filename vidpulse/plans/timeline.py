@@ -54,6 +54,7 @@ def media_weekly_gains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def media_stat_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid statistics snapshot with plays, loads and hours gained since the media's previous one."""
     use_utc(spark)
     return stat_timeline(silver.stat_snapshots(read_table(spark, base_dir, "stat_files")))
 
@@ -77,6 +78,7 @@ def daily_latest_polls(polls: DataFrame) -> DataFrame:
 
 
 def media_daily_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per media and UTC day, the values of the day's last successful statistics poll."""
     use_utc(spark)
     return daily_latest_polls(read_table(spark, base_dir, "stat_polls"))
 
@@ -144,6 +146,7 @@ def daily_performance(stat_objects: DataFrame, curve_objects: DataFrame) -> Data
 
 
 def daily_media_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media KPIs as they stood at the end of each day, from the newest snapshot and curve by then."""
     use_utc(spark)
     return daily_performance(read_table(spark, base_dir, "stat_files"), read_table(spark, base_dir, "curve_files"))
 
@@ -163,6 +166,7 @@ def late_objects(objects: DataFrame, entity: str, min_delay_hours: float = 24.0)
 
 
 def late_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media objects that landed more than a day after the Los Angeles time stamped in their name."""
     use_utc(spark)
     stats = late_objects(read_table(spark, base_dir, "stat_files"), ENTITY_STATS)
     curves = late_objects(read_table(spark, base_dir, "curve_files"), ENTITY_CURVES)

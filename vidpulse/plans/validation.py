@@ -25,6 +25,7 @@ def metric_pairs(snapshots: DataFrame) -> DataFrame:
 
 
 def stat_metric_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid statistics object as metric/value rows, for inspecting what the API returned."""
     use_utc(spark)
     return metric_pairs(silver.stat_snapshots(read_table(spark, base_dir, "stat_files")))
 
@@ -43,6 +44,7 @@ def curve_alignment(curve_objects: DataFrame) -> DataFrame:
 
 
 def curve_alignment_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every parsable curve object with its array lengths and whether they line up."""
     use_utc(spark)
     return curve_alignment(read_table(spark, base_dir, "curve_files"))
 
@@ -74,6 +76,7 @@ def file_inventory(stat_objects: DataFrame, curve_objects: DataFrame, visitor_ro
 
 
 def bronze_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed object or visitor batch with the number of usable rows it holds."""
     use_utc(spark)
     return file_inventory(
         read_table(spark, base_dir, "stat_files"),
@@ -98,6 +101,7 @@ def head_and_tail(df: DataFrame, order: str, columns: Sequence[str], n: int = 5)
 
 
 def table_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last five statistics polls in poll order, as a quick look at the table."""
     use_utc(spark)
     polls = read_table(spark, base_dir, "stat_polls")
     return head_and_tail(polls, "poll_id", ["poll_id", "media_id", "polled_at", "http_status"])
