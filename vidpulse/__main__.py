@@ -33,6 +33,7 @@ QUERIES = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="vidpulse", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("refresh")

@@ -28,14 +28,17 @@ def tier(value: Column, levels, default: str) -> Column:
 
 
 def play_rate_class(play_rate: Column) -> Column:
+    """Play-rate tier: High, Medium or Low."""
     return tier(play_rate, PLAY_RATE_TIERS, "Low")
 
 
 def hours_class(hours_watched: Column) -> Column:
+    """Watch-hours tier: High, Medium or Low."""
     return tier(hours_watched, HOURS_TIERS, "Low")
 
 
 def visitor_segment(frequency: Column) -> Column:
+    """Frequency segment: Frequent, Occasional or Rare."""
     return tier(frequency, FREQUENCY_SEGMENTS, "Rare")
 
 

@@ -237,6 +237,7 @@ def feed_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- poll health and KPIs from polls
 
 def failures(polls: DataFrame, endpoint: str) -> DataFrame:
+    """Per media of one endpoint: polls, failed polls and the last failure time."""
     failed = (F.col("http_status") != 200) | parse_object(F.col("payload")).isNull()
     return polls.select("media_id", "polled_at", failed.alias("_failed")).groupBy("media_id").agg(
         F.count(F.lit(1)).alias("polls"),

@@ -32,6 +32,7 @@ def summarize_media(performance: DataFrame) -> DataFrame:
 
 
 def classify_media(performance: DataFrame) -> DataFrame:
+    """Each media's plays, play rate and watch hours with its engagement class."""
     return performance.select(
         "media_id", "play_count", "play_rate", "hours_watched",
         engagement_class(F.col("play_count"), F.col("play_rate")).alias("engagement_class"),
@@ -61,6 +62,7 @@ def retention_points(curve_objects: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- audience reports
 
 def rf_segments(audience: DataFrame) -> DataFrame:
+    """Each visitor's recency, frequency and recency-frequency segment."""
     return audience.select(
         "visitor_key", "recency_days", "frequency",
         rf_segment(F.col("recency_days"), F.col("frequency")).alias("rf_segment"),

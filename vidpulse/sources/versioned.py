@@ -15,6 +15,7 @@ from vidpulse.sources.sinks import read_or_empty, write_partitions
 
 
 def newest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest version written under ``path``, or None."""
     row = read_or_empty(spark, path, "version bigint").agg(F.max("version")).first()
     return None if row is None else row[0]
 
@@ -30,4 +31,5 @@ def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_next(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the table at ``path``."""
     write_partitions(df.withColumn("version", F.lit(version).cast("bigint")), path, ["version"])

@@ -133,6 +133,7 @@ def cut_feed(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
 
 
 def taken_stream(pages: DataFrame) -> DataFrame:
+    """Streaming records taken from feed pages, cut per account with carried state."""
     return page_rows(pages).groupBy("account_id").applyInPandasWithState(
         cut_feed, TAKEN, STATE, "update", GroupStateTimeout.NoTimeout
     )
