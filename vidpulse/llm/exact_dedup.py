@@ -70,11 +70,13 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
     best = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_number"))
     # Every task first reduces its rows to one per recipe, so a large group moves as a few rows.
     groups = recipes.groupBy("recipe").agg(F.min(best).alias("best"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    # Stored groups let the join below split the rows of a large group over several tasks.
+    copied = staged(groups.where("group_size > 1"), "copy-groups")
+    return recipes.join(copied, "recipe", "left").select(
         "doc_id",
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row_number") == F.col("best.row_number")).alias("kept"),
+        F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce(F.col("row_number") == F.col("best.row_number"), F.lit(True)).alias("kept"),
         "text_sha256",
         "row_number",
     )

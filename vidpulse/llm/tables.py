@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,3 +73,24 @@ def with_results(
             yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names)
 
     return df.mapInArrow(run, StructType([*df.schema.fields, *added.fields]))
+
+
+def held_out(doc_id: Column, parts: int, part: int) -> Column:
+    """Whether a document is kept from training: by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def sampled_rows(df: DataFrame, rows: int, label: str | None = None) -> DataFrame:
+    """About ``rows`` rows of ``df`` (with doc_id and text), or all if it has fewer.
+
+    With a ``label`` column, each of its values gets an equal share of the rows.
+    A hash of the row decides, so the choice doesn't depend on how rows are stored.
+    """
+    kinds = df.groupBy(F.col(label) if label else F.lit(True).alias("all")).agg(F.count("*").alias("count"))
+    counts = {row[0]: row["count"] for row in kinds.collect()}
+    chances = {value: rows / len(counts) / count for value, count in counts.items()}
+    wanted = F.lit(next(iter(chances.values()), 0.0))
+    if label:
+        for value, chance in chances.items():
+            wanted = F.when(F.col(label) == value, chance).otherwise(wanted)
+    return df.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < wanted * (1 << 30))
