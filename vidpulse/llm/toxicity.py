@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import held_out, read_table, sampled_rows, with_results
 
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 8_000
 PIECES_KEPT = 500_000
 """Pieces of text a Python worker remembers the reading of, before it starts afresh."""
 
