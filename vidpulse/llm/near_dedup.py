@@ -15,9 +15,10 @@ With 32 bands of 4 registers, a pair at the limit escapes all bands about once i
 10 million.
 
 Documents with equal sets are one class and are compared once.  In a band's group,
-members are first compared with one of them, then with others, and only members
-that are still in different components are compared pair by pair, so a large group
-of copies needs few comparisons and loses no link between components.
+members are first compared with one or two of them.  Members that are still in
+different components are compared if they share one of their rarest shingles, as
+all linked ones do.  So a large group of copies, or a passage that many documents
+have in common, needs few comparisons, and no link between components is lost.
 
 A null or empty text has an empty set and is linked with nothing.  Rows that share
 a doc_id are told apart by their texts.  An empty table gives an empty result.
@@ -37,7 +38,7 @@ SMALL_SET = 256
 """Sets below this size skip the estimate: their registers repeat few elements."""
 LEAST_PERCENT = 80
 WORDS_KEPT = 500_000
-PIVOT_ROUNDS = 6
+PIVOT_ROUNDS = 2
 
 
 class WordHashes(dict):
@@ -172,30 +173,58 @@ def connected(links: DataFrame) -> DataFrame:
 def compare_groups(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (node, component) of all nodes in ``groups`` (band, node)."""
     members = staged(groups.withColumn("component", F.col("node")), "near-members")
-    turn, found_links = 0, True
-    while True:
-        # Groups that lie in one component have nothing left to find.
-        pivots = members.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)) if turn else F.lit(0), "node", "component")).alias("pivot"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        )
-        pivots = staged(pivots.where("low < high").select("band", "pivot.node", "pivot.component"), "near-pivots")
-        if pivots.isEmpty():
-            break
-        pair_by_pair = turn == PIVOT_ROUNDS or not found_links
-        others = members.join(pivots, "band", "left_semi") if pair_by_pair else pivots
-        apart = F.expr("m.component < o.component" if pair_by_pair else "m.component <> o.component")
-        pairs = members.alias("m").join(others.alias("o"), (F.col("m.band") == F.col("o.band")) & apart)
-        pairs = pairs.select(F.least("m.node", "o.node").alias("first"), F.greatest("m.node", "o.node").alias("second"))
-        links = staged(confirmed_links(pairs.distinct(), sets), "near-links")
-        found_links = not links.isEmpty()
-        if found_links:
-            members = merged(members, links)
-        if pair_by_pair:
-            break
-        turn += 1
-    return members.select("node", "component").distinct()
+    for turn in range(PIVOT_ROUNDS):
+        pivots = staged(open_groups(members, turn).select("band", "pivot.node", "pivot.component"), "near-pivots")
+        pairs = members.alias("m").join(pivots.alias("o"), F.expr("m.band = o.band AND m.component <> o.component"))
+        members = with_links(members, pairs, sets)
+    still_open = members.join(open_groups(members, 0), "band", "left_semi").select("node", "component").distinct()
+    return with_links(members, rare_pairs(staged(still_open, "near-open"), sets), sets).select("node", "component").distinct()
+
+
+def open_groups(members: DataFrame, turn: int) -> DataFrame:
+    """Groups with nodes in different components, each with a pivot to compare them with.
+
+    In the first turn that is the smallest node, so that groups of the same
+    documents share it; later on each group has one of its own.
+    """
+    order = F.xxhash64("node", "band", F.lit(turn)) if turn else F.lit(0)
+    groups = members.groupBy("band").agg(
+        F.min(F.struct(order, "node", "component")).alias("pivot"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    return groups.where("low < high")
+
+
+def rare_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of ``nodes`` (node, component) in different components that may be similar enough, as m and o.
+
+    Sets that are similar enough share at least one of their rarest shingles: so
+    many of them that the rest is too small to reach the limit.  What very many
+    documents have in common is thus never a reason to compare them.
+    """
+
+    def numbers(sets: list[bytes]) -> list[list[np.ndarray]]:
+        return [[np.frombuffer(one, "<i8") for one in sets]]
+
+    lists = with_results(nodes.join(sets, "node"), "shingles", lambda: numbers, "numbers array<bigint>")
+    shingles = staged(lists.select("node", "component", F.explode("numbers").alias("shingle")), "near-shingles")
+    held = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+    ranked = shingles.join(held, "shingle").groupBy("node", "component").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")  # as long as one document
+    )
+    rarest = F.expr(f"slice(ranked, 1, size(ranked) - CAST(ceil(size(ranked) * {LEAST_PERCENT} / 100) AS int) + 1)")
+    rare = staged(ranked.select("node", "component", F.explode(rarest).alias("rare")).select("node", "component", "rare.shingle"), "near-rare")
+    apart = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = staged(rare.join(apart, "shingle", "left_semi"), "near-rare-shared")
+    return rare.alias("m").join(rare.alias("o"), F.expr("m.shingle = o.shingle AND m.component < o.component"))
+
+
+def with_links(members: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` after the components of all ``pairs`` (m and o) that are similar enough have been made one."""
+    ends = pairs.select(F.least("m.node", "o.node").alias("first"), F.greatest("m.node", "o.node").alias("second"))
+    links = staged(confirmed_links(ends.distinct(), sets), "near-links")
+    return members if links.isEmpty() else merged(members, links)
 
 
 def merged(members: DataFrame, links: DataFrame) -> DataFrame:

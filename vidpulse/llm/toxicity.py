@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm.tables import held_out, read_table, sampled_rows, with_results
+from vidpulse.llm.tables import held_out, read_table, sampled_rows, unused_name, with_results
 
 TRAINING_ROWS = 8_000
 PIECES_KEPT = 500_000
@@ -252,8 +252,8 @@ def train_toxicity(labelled: DataFrame, counts: bytes, rows: int = TRAINING_ROWS
     return train_words([(row.words, row.toxic) for row in words.collect()])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` (with a column text) with score, the probability that the text is toxic, and predicted (0 or 1).
+def toxicity_scores(docs: DataFrame, labelled: DataFrame):
+    """A function that each task starts with, and that returns one from a list of texts to their scores.
 
     ``labelled`` has doc_id, text and toxic (0 or 1); the language model reads all of ``docs``.
     """
@@ -262,16 +262,33 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def start():
         if model is None:
-            return lambda texts: ([0.0] * len(texts), [0] * len(texts))
+            return lambda texts: [0.0] * len(texts)
         restore = restorer(counts).text
+        return lambda texts: [model.score(restore(text)) for text in texts]
+
+    return start
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``docs`` (with a column text) with score, the probability that the text is toxic, and predicted (0 or 1)."""
+    scores = toxicity_scores(docs, labelled)
+
+    def start():
+        score = scores()
+        return lambda texts: [score(texts)]
+
+    return with_results(docs, "text", start, "score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
-        def score(texts: list[str | None]) -> tuple[list[float], list[int]]:
-            scores = [model.score(restore(text)) for text in texts]
-            return scores, [int(score >= 0.5) for score in scores]
 
-        return score
+def drop_toxic(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``docs`` without the toxic ones; columns stay as they are."""
+    scores, toxic = toxicity_scores(docs, labelled), unused_name(docs, "is_toxic")
+
+    def start():
+        score = scores()
+        return lambda texts: [[one >= 0.5 for one in score(texts)]]
 
-    return with_results(docs, "text", start, "score double, predicted int")
+    return with_results(docs, "text", start, f"`{toxic}` boolean").where(~F.col(toxic)).drop(toxic)
 
 
 def labelled_documents(spark: SparkSession, base_dir: str, docs: DataFrame) -> DataFrame:
