@@ -214,10 +214,13 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")  # as long as one document
     )
     rarest = F.expr(f"slice(ranked, 1, size(ranked) - CAST(ceil(size(ranked) * {LEAST_PERCENT} / 100) AS int) + 1)")
-    rare = staged(ranked.select("node", "component", F.explode(rarest).alias("rare")).select("node", "component", "rare.shingle"), "near-rare")
+    listed = ranked.select("node", "component", F.size("ranked").alias("size"), F.posexplode(rarest).alias("place", "rare"))
+    rare = staged(listed.select("node", "component", "size", "place", "rare.shingle"), "near-rare")
     apart = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rare = staged(rare.join(apart, "shingle", "left_semi"), "near-rare-shared")
-    return rare.alias("m").join(rare.alias("o"), F.expr("m.shingle = o.shingle AND m.component < o.component"))
+    # From the first shingle they share, in this order, enough must follow in both sets to reach the limit.
+    enough = f"least(m.size - m.place, o.size - o.place) * {100 + LEAST_PERCENT} >= {LEAST_PERCENT} * (m.size + o.size)"
+    return rare.alias("m").join(rare.alias("o"), F.expr(f"m.shingle = o.shingle AND m.component < o.component AND {enough}"))
 
 
 def with_links(members: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
