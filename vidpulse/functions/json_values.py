@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _OBJECT_TEXT = r"^\s*\{"
+_END_MARK = "end of body"
 
 
 def parse_object(text: Column) -> Column:
     """VARIANT of a JSON object, or null when the text is not one.
 
     Empty, truncated, HTML or array text gives null, as does an object with a
-    repeated key.
+    repeated key or with anything but white space after it.
     """
-    return F.when(text.rlike(_OBJECT_TEXT), F.try_parse_json(text))
+    # The parser ignores what follows a value, so a mark after it shows that it was read to its end.
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = F.try_variant_get(values, "$[1]", "string") == _END_MARK
+    return F.when(text.rlike(_OBJECT_TEXT) & whole, F.try_variant_get(values, "$[0]", "variant"))
 
 
 def field(obj: Column, name: str) -> Column:

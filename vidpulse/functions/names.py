@@ -12,12 +12,12 @@ from vidpulse.functions.times import parse_stamp
 
 def base_name(key: Column) -> Column:
     """Text after the last '/' of an object key."""
-    return F.regexp_extract(key, r"([^/]*)$", 1)
+    return F.regexp_extract(key, r"([^/]*)\z", 1)
 
 
 def snapshot_name_pattern(entity: str) -> str:
     """Pattern of a snapshot object's base name: <entity>_<id>_<yyyyMMdd_HHmmss>.json."""
-    return rf"^{re.escape(entity)}_(.+)_(\d{{8}}_\d{{6}})\.json$"
+    return rf"^{re.escape(entity)}_(.+)_(\d{{8}}_\d{{6}})\.json\z"
 
 
 def snapshot_name_parts(key: Column, entity: str) -> tuple[Column, Column, Column]:
@@ -38,5 +38,5 @@ def snapshot_name_parts(key: Column, entity: str) -> tuple[Column, Column, Colum
 
 def declared_batch_size(batch_key: Column) -> Column:
     """The record count n a visitor batch name declares in its _batch_<n>.json suffix."""
-    pattern = r"_batch_(\d+)\.json$"
+    pattern = r"_batch_(\d+)\.json\z"
     return F.when(batch_key.rlike(pattern), F.regexp_extract(batch_key, pattern, 1).try_cast("bigint"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 in UTC: date, 'T' or a space, time with an optional fraction, then 'Z', '+00:00' or nothing.
-ISO_UTC_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|\+00:00)?$"
+ISO_UTC_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|\+00:00)?\z"
 
 # Stamp embedded in landed object names: wall-clock yyyyMMdd_HHmmss.
 STAMP_FORMAT = "yyyyMMdd_HHmmss"
