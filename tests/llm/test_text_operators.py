@@ -42,12 +42,13 @@ def test_chunks_join_up_to_the_text(spark):
     assert chunks.where("text <> joined").isEmpty()
 
 
-def components(rows):
+def components(rows, width):
     """Smallest linked doc_id of each row, by comparing all pairs."""
     sets = []
     for _, text in rows:
         words = (text or "").encode().lower().split()
-        sets.append(set(zip(words, words[1:], strict=False)) if len(words) > 1 else set(words))
+        starts = range(max(1, len(words) - width + 1)) if words else []
+        sets.append({tuple(words[start : start + width]) for start in starts})
     parent = list(range(len(rows)))
 
     def root(place):
@@ -65,7 +66,8 @@ def components(rows):
     return sorted((doc_id, len(sets[place]), lowest[root(place)]) for place, (doc_id, _) in enumerate(rows))
 
 
-def test_near_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_copies_match_all_pairs(spark, width):
     rng = random.Random(1)
 
     def edited(length, edits):
@@ -78,8 +80,8 @@ def test_near_copies_match_all_pairs(spark):
     rows += [(1000 + number, edited(rng.choice([2, 4, 6, 9, 20]), rng.randrange(2))) for number in range(100)]
     rows += [(2000, None), (2001, ""), (2002, "one"), (2003, "ONE ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = near_dedup.near_copies(docs).collect()
-    assert sorted((row.doc_id, row.n_shingles, row.component_id) for row in found) == components(rows)
+    found = near_dedup.near_copies(docs, width).collect()
+    assert sorted((row.doc_id, row.n_shingles, row.component_id) for row in found) == components(rows, width)
 
 
 def test_mix_meets_targets(spark):

@@ -1,9 +1,9 @@
 """Near duplicates by HyperMinHash sketches, confirmed on whole shingle sets.
 
-A document's set holds its different pairs of adjacent words (lower-cased A-Z,
-split at white space); a document of one word has that word as its set.  Two
-documents are linked when their sets have a Jaccard similarity of 0.8 or more,
-and linked documents form a component.
+A document's set holds its different runs of adjacent words (shingles of five words
+unless said otherwise; lower-cased A-Z, split at white space); a document with fewer
+words has their whole sequence as its set.  Two documents are linked when their sets
+have a Jaccard similarity of 0.8 or more, and linked documents form a component.
 
 Each set is sketched in ``BUCKETS`` registers.  A register keeps the smallest
 hash of its bucket as a floating-point number would: its leading zeros and the
@@ -37,6 +37,7 @@ BUCKETS, MANTISSA, BAND = 128, 10, 4
 SMALL_SET = 256
 """Sets below this size skip the estimate: their registers repeat few elements."""
 LEAST_PERCENT = 80
+SHINGLE_WORDS = 5
 WORDS_KEPT = 500_000
 PIVOT_ROUNDS = 2
 
@@ -56,16 +57,20 @@ BORROWED_FROM = np.random.default_rng(7).permuted(np.tile(np.arange(BUCKETS), (B
 """For each bucket the order in which it looks for a filled one, should it be empty."""
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the different two-word shingles of a text."""
+def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted 64-bit hashes of the different shingles of ``width`` words of a text."""
     words = (text or "").encode().lower().split()
     hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
-    if len(hashes) > 1:
-        hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + (hashes[1:] ^ hashes[1:] >> np.uint64(31))
+    width = min(width, len(hashes))
+    count = len(hashes) - width + 1
+    found = hashes[:count]
+    for place in range(1, width):
+        following = hashes[place : place + count]
+        found = found * np.uint64(0x9E3779B97F4A7C15) + (following ^ following >> np.uint64(31))
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            hashes = (hashes ^ hashes >> np.uint64(shift)) * np.uint64(factor)
-        hashes ^= hashes >> np.uint64(31)
-    return np.unique(hashes)
+            found = (found ^ found >> np.uint64(shift)) * np.uint64(factor)
+        found ^= found >> np.uint64(31)
+    return np.unique(found)
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
@@ -104,11 +109,11 @@ def are_linked(first: bytes, second: bytes) -> bool:
     return 100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared)
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, n_shingles, node (a digest of the set, null if empty) and sketch."""
 
     def sketch(texts: list[str | None]) -> tuple[list, list, list]:
-        sets = [shingle_set(text) for text in texts]
+        sets = [shingle_set(text, width) for text in texts]
         nodes = [xxhash.xxh3_128_digest(one.tobytes()) if len(one) else None for one in sets]
         return [len(one) for one in sets], nodes, [registers(one).tobytes() if len(one) else None for one in sets]
 
@@ -127,14 +132,14 @@ def band_groups(classes: DataFrame) -> DataFrame:
     return rows.join(shared, "band", "left_semi")
 
 
-def candidate_sets(docs: DataFrame, sketches: DataFrame, groups: DataFrame) -> DataFrame:
+def candidate_sets(docs: DataFrame, sketches: DataFrame, groups: DataFrame, width: int) -> DataFrame:
     """The whole shingle sets (node, shingles) of all classes in ``groups``, each from one of its documents."""
     nodes = groups.select("node").distinct()
     chosen = sketches.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("chosen_id"))
     texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).select("node", "text")
 
     def sets(texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
-        found = [shingle_set(text).tobytes() for text in texts]
+        found = [shingle_set(text, width).tobytes() for text in texts]
         return found, [xxhash.xxh3_128_digest(one) for one in found]
 
     built = with_results(texts, "text", lambda: sets, "shingles binary, digest binary")
@@ -239,12 +244,12 @@ def merged(members: DataFrame, links: DataFrame) -> DataFrame:
     return staged(whole.select("band", "node", F.coalesce("joined", "component").alias("component")), "near-members")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Per document (doc_id, text): doc_id, n_shingles, component_id (its component's smallest doc_id) and kept."""
-    sketches = staged(sketch_documents(docs.select("doc_id", "text")), "near-sketches")
+    sketches = staged(sketch_documents(docs.select("doc_id", "text"), width), "near-sketches")
     classes = sketches.where("node IS NOT NULL").select("node", "sketch").dropDuplicates(["node"])
     groups = staged(band_groups(classes), "near-groups")
-    sets = staged(candidate_sets(docs, sketches, groups), "near-sets")
+    sets = staged(candidate_sets(docs, sketches, groups, width), "near-sets")
     components = compare_groups(groups, sets)
     smallest = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
     known = staged(smallest.join(components, "node", "left"), "near-classes")
@@ -258,14 +263,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` (with a column text) with one row left of every component; columns stay as they are."""
     rows, row = numbered(docs, "near-input")
-    found = near_copies(rows.select(F.col(row).alias("doc_id"), "text"))
+    found = near_copies(rows.select(F.col(row).alias("doc_id"), "text"), width)
     dropped = found.where("NOT kept").select(F.col("doc_id").alias(row))
     return rows.join(dropped, row, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Components of near duplicates among all documents."""
-    return near_copies(read_table(spark, base_dir, "documents", "doc_id", "text"))
+    """Components of near duplicates among all documents, by their pairs of adjacent words."""
+    return near_copies(read_table(spark, base_dir, "documents", "doc_id", "text"), width=2)
