@@ -38,7 +38,7 @@ SMALL_SET = 256
 """Sets below this size skip the estimate: their registers repeat few elements."""
 LEAST_PERCENT = 80
 SHINGLE_WORDS = 5
-WORDS_KEPT = 500_000
+WORDS_KEPT = 100_000
 PIVOT_ROUNDS = 2
 
 

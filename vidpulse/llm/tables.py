@@ -14,11 +14,14 @@ from vidpulse.session import new_work_dir
 
 ROWS_PER_BATCH = 512
 """Rows handed to a Python worker at a time; documents can be long, so batches are short."""
+BYTES_PER_BATCH = "8m"
+"""A batch of very long documents ends at this size, whatever number of rows it has."""
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of ``<base_dir>/<name>.parquet``, with batches sized for long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
     table = spark.read.parquet(f"{base_dir}/{name}.parquet")
     return table.select(*columns) if columns else table
 
