@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vidpulse.plans import ingest, refresh, silver
-from vidpulse.sources.bronze import land, read_state
+from vidpulse.sources.bronze import land
 from vidpulse.sources.tables import read_table
 
 
@@ -34,15 +34,31 @@ def test_split_runs_equal_one_run(spark, data_dir, work_dir):
     assert _keys(committed, "poll_id") == whole
 
 
+def test_late_polls_change_earlier_decisions(spark, work_dir):
+    # Made-up polls: (poll_id, day, value), in runs that arrive out of time order by months.
+    runs = [[(1, 1, "A"), (2, 100, "B"), (3, 150, "B")], [(4, 50, "B"), (5, 120, "C")], [(6, 0, "A"), (4, 50, "B")]]
+    start = dt.datetime(2026, 1, 1)
+    schema = "poll_id long, media_id string, polled_at timestamp, http_status int, payload string"
+    expected = [[1, 2], [1, 3, 4, 5], [3, 4, 5, 6]]
+    arrived = []
+    for run, rows in enumerate(runs, start=1):
+        polls = [(n, "m", start + dt.timedelta(days=day), 200, f'{{"v": "{value}"}}') for n, day, value in rows]
+        arrived += [poll for poll in polls if poll not in arrived]
+        part = spark.createDataFrame(polls, schema)
+        ingest.ingest_snapshots_run(spark, part, "media", f"{work_dir}/bronze", f"{work_dir}/state", run)
+        standing = _keys(ingest.committed_snapshots(spark, f"{work_dir}/bronze", f"{work_dir}/state", "media"), "poll_id")
+        assert standing == [(n,) for n in expected[run - 1]]
+        assert standing == _keys(ingest.changed_polls(spark.createDataFrame(arrived, schema)), "poll_id")
+
+
 def test_failed_run_is_repeated_without_duplicates(spark, data_dir, work_dir):
     polls = read_table(spark, f"{data_dir}/odd", "curve_polls")
     first = polls.where(F.col("polled_at") < dt.datetime(2026, 6, 1))
     ingest.ingest_snapshots_run(spark, first, "media_engagement", f"{work_dir}/bronze", f"{work_dir}/state", 1)
     # A run that crashed after landing but before saving state: land batch 2 by hand, no state.
     rest = polls.where(F.col("polled_at") >= dt.datetime(2026, 6, 1))
-    _, state = read_state(spark, f"{work_dir}/state", ingest.SNAPSHOT_STATE)
-    partial = ingest.changed_polls(rest, state).limit(3).select(
-        "poll_id", "media_id", "snapshot_ts", "payload", F.lit("media_engagement").alias("entity"),
+    partial = ingest.changed_polls(rest).limit(3).select(
+        "*", F.lit(True).alias("kept"), F.lit("media_engagement").alias("entity"),
         F.lit(2).cast("bigint").alias("batch_id"))
     land(partial, f"{work_dir}/bronze")
     ingest.ingest_snapshots_run(spark, rest, "media_engagement", f"{work_dir}/bronze", f"{work_dir}/state", 2)

@@ -22,10 +22,19 @@ from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import gold, silver
 from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, VISITOR_RECORD
 from vidpulse.session import new_work_dir, use_utc
-from vidpulse.sources.bronze import SNAPSHOT_LANDING, committed_batch, land, read_landed, read_state, write_state
+from vidpulse.sources.bronze import (
+    SNAPSHOT_LANDING,
+    committed_batch,
+    land,
+    read_landed,
+    read_state,
+    read_state_log,
+    standing_snapshots,
+    write_state,
+)
 from vidpulse.sources.tables import read_table
 
-SNAPSHOT_STATE = "media_id string, last_polled_at timestamp, last_poll_id bigint, digest string"
+SNAPSHOT_STATE = "poll_id bigint, media_id string, polled_at timestamp, payload string, digest string, kept boolean"
 FEED_STATE = "account_id string, checkpoint string, last_fetched_at timestamp, last_fetch_id bigint"
 
 
@@ -41,85 +50,84 @@ def usable_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def changed_polls(polls: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def changed_polls(polls: DataFrame) -> DataFrame:
     """Polls whose payload differs from the last kept one of the same media.
 
     Polls are taken in polled_at order (ties by poll_id); the first usable
-    poll of a media is kept unless ``state`` holds an equal payload from an
-    earlier run.  Polls no newer than the state's last poll were seen before
-    and are skipped, so a rerun lands nothing.  Payloads compare as JSON
-    values (see ``canonical_digest``).  Columns: poll_id, media_id,
-    snapshot_ts, payload, digest.
+    poll of a media is kept.  Payloads compare as JSON values (see
+    ``canonical_digest``).  Columns: poll_id, media_id, snapshot_ts, payload,
+    digest.
     """
-    return changes_among_usable(usable_polls(polls), state)
-
-
-def changes_among_usable(usable: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """``changed_polls`` over polls already reduced by ``usable_polls``."""
-    seed = None
-    if state is not None:
-        seen = state.select("media_id", "last_polled_at", "last_poll_id")
-        usable = usable.join(seen, "media_id", "left").where(
-            F.col("last_polled_at").isNull()
-            | (F.struct("polled_at", "poll_id") > F.struct("last_polled_at", "last_poll_id"))
-        ).drop("last_polled_at", "last_poll_id")
-        seed = state.select("media_id", "digest")
-    marked = mark_changes(
-        usable, "media_id", ["polled_at", "poll_id"], "digest",
-        F.date_trunc("day", F.col("polled_at")), seed,
-    )
-    return marked.where("changed").select(
+    return poll_decisions(usable_polls(polls)).where("kept").select(
         "poll_id", "media_id", F.col("polled_at").alias("snapshot_ts"), "payload", "digest"
     )
 
 
-def next_snapshot_state(usable: DataFrame, state: DataFrame | None) -> DataFrame:
-    """State after a run: per media, the newest usable poll seen and its payload digest."""
-    newest = usable.select(
-        "media_id", F.col("polled_at").alias("last_polled_at"), F.col("poll_id").alias("last_poll_id"), "digest"
+def poll_decisions(usable: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """New and changed decisions on usable polls: their columns, ``before`` (null if new) and ``kept``.
+
+    ``log`` holds the decisions of earlier runs.  A poll is compared with the
+    one before it in time, so a new poll, however late, decides on itself and
+    on the poll after it.  Of the log only polls from the last one before a
+    media's new polls onwards take part.  Polls already in the log are skipped.
+    """
+    rows = usable.withColumn("before", F.lit(None).cast("boolean")).withColumn("settled", F.lit(False))
+    if log is not None:
+        poll = ["media_id", "polled_at", "poll_id", "digest"]
+        known = log.groupBy(*poll).agg(
+            F.max_by(F.struct("payload", F.col("kept").alias("before")), F.struct("batch_id", "kept")).alias("newest")
+        ).select(*poll, "newest.*")
+        seen = known.select(*[F.col(name).alias(f"seen_{name}") for name in poll])
+        same = [F.col(name).eqNullSafe(F.col(f"seen_{name}")) for name in poll]
+        rows = rows.join(seen, same, "left_anti")
+        since = rows.groupBy("media_id").agg(F.min("polled_at").alias("first_at"))
+        near = known.join(since, "media_id").withColumn("settled", F.col("polled_at") < F.col("first_at"))
+        anchors = near.where("settled").groupBy("media_id").agg(F.max("polled_at").alias("anchor_at"))
+        near = near.join(anchors, "media_id", "left").where("anchor_at IS NULL OR polled_at >= anchor_at")
+        rows = rows.unionByName(near.select(*rows.columns))
+    marked = mark_changes(
+        rows, "media_id", ["polled_at", "poll_id"], "digest", F.date_trunc("day", F.col("polled_at"))
     )
-    if state is not None:
-        newest = newest.unionByName(state.select(*newest.columns))
-    return latest_per_key(newest, ["media_id"], ["last_polled_at", "last_poll_id"])
+    decided = marked.withColumn("kept", F.when(F.col("settled"), F.col("before")).otherwise(F.col("changed")))
+    return decided.where("before IS NULL OR before <> kept").drop("settled", "changed")
 
 
 def ingest_snapshots_run(
     spark: SparkSession, polls: DataFrame, entity: str, bronze_dir: str, state_dir: str, batch_id: int
 ) -> DataFrame:
-    """One resumable ingest run for one endpoint; returns the rows this run landed.
+    """One resumable ingest run for one endpoint; returns the snapshots this run landed.
 
     Lands changed polls under ``bronze_dir`` in partition (entity, batch_id),
-    then commits the new state as version ``batch_id`` under ``state_dir``.
+    then commits the run's decisions as version ``batch_id`` under
+    ``state_dir``.  Polls may arrive in any order: where a late one changes an
+    earlier decision, the poll concerned lands again as kept or withdrawn.
     A batch id that is already committed is not run again, so replaying a
     batch (as a restarted stream does) lands nothing twice; a batch that
     failed before its state was written is run again and rewrites its
-    partition.  The run's usable polls are parsed once and kept for its two
-    uses (the changes and the next state), then released.
+    partition.
     """
     use_utc(spark)
-    done, state = read_state(spark, state_dir, SNAPSHOT_STATE)
+    done, log = read_state_log(spark, state_dir, SNAPSHOT_STATE)
     if done is None or batch_id > done:
-        usable = usable_polls(polls).persist()
+        decisions = poll_decisions(usable_polls(polls), log).persist()
         try:
-            changes = changes_among_usable(usable, state).select(
-                "poll_id", "media_id", "snapshot_ts", "payload",
+            changes = decisions.where("kept OR before").select(
+                "poll_id", "media_id", F.col("polled_at").alias("snapshot_ts"), "payload", "digest", "kept",
                 F.lit(entity).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
             land(changes, bronze_dir)
-            write_state(next_snapshot_state(usable, state), state_dir, batch_id)
+            write_state(decisions.drop("before"), state_dir, batch_id)
         finally:
-            usable.unpersist()
+            decisions.unpersist()
     landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING, entity)
-    return landed.where(F.col("batch_id") == batch_id)
+    return landed.where((F.col("batch_id") == batch_id) & F.col("kept"))
 
 
 def committed_snapshots(spark: SparkSession, bronze_dir: str, state_dir: str, entity: str) -> DataFrame:
-    """Landed snapshot rows of committed batches only (a failed run's leftovers are ignored)."""
+    """Standing snapshots of committed batches only (a failed run's leftovers are ignored)."""
     done = committed_batch(spark, state_dir)
     landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING, entity)
-    if done is None:
-        return landed.limit(0)
-    return landed.where(F.col("batch_id") <= done)
+    return standing_snapshots(landed.limit(0) if done is None else landed.where(F.col("batch_id") <= done))
 
 
 def _ingest_endpoint(spark: SparkSession, base_dir: str, table: str, entity: str) -> DataFrame:

@@ -20,7 +20,7 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 SNAPSHOT_LANDING = (
     "poll_id bigint, media_id string, snapshot_ts timestamp, payload string, "
-    "entity string, batch_id bigint"
+    "digest string, kept boolean, entity string, batch_id bigint"
 )
 
 
@@ -55,6 +55,14 @@ def read_landed(spark: SparkSession, path: str, schema: str, entity: str | None
         raise
 
 
+def standing_snapshots(landed: DataFrame) -> DataFrame:
+    """Landed snapshots that still stand: a late poll can withdraw one that an earlier batch kept."""
+    newest = landed.groupBy("entity", "media_id", "snapshot_ts", "poll_id", "digest").agg(
+        F.max_by(F.struct("payload", "kept", "batch_id"), F.struct("batch_id", "kept")).alias("newest")
+    )
+    return newest.select("poll_id", "media_id", "snapshot_ts", "digest", "entity", "newest.*").where("kept")
+
+
 def write_state(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one version of a state table under ``path/batch_id=<n>``; writing it commits the batch."""
     write_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
@@ -73,6 +81,15 @@ def read_state(spark: SparkSession, path: str, schema: str) -> tuple[int | None,
     return newest, versions.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+def read_state_log(spark: SparkSession, path: str, schema: str) -> tuple[int | None, DataFrame | None]:
+    """(newest committed batch id, the rows of all versions with their batch_id), for state kept as a log."""
+    newest = committed_batch(spark, path)
+    if newest is None:
+        return None, None
+    versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    return newest, versions.where(F.col("batch_id") <= newest)
+
+
 def committed_batch(spark: SparkSession, state_path: str) -> int | None:
     """Id of the newest committed batch (the newest state version), or None."""
     versions = read_or_empty(spark, state_path, "batch_id bigint")
@@ -92,6 +109,6 @@ def landed_snapshots_as_objects(landed: DataFrame, entity: str, zone: str = "Ame
     folder = "media" if entity == "media" else entity
     stamp = F.date_format(F.from_utc_timestamp(F.col("snapshot_ts"), zone), "yyyyMMdd_HHmmss")
     key = F.concat(F.lit(f"raw-data/{folder}/{entity}_"), F.col("media_id"), F.lit("_"), stamp, F.lit(".json"))
-    return landed.where(F.col("entity") == entity).select(
+    return standing_snapshots(landed.where(F.col("entity") == entity)).select(
         key.alias("object_key"), F.col("snapshot_ts").alias("landed_at"), F.col("payload").alias("body")
     )

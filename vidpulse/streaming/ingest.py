@@ -5,8 +5,7 @@ resumable run functions as batch ingest (``vidpulse.plans.ingest``), with
 the micro-batch id as the run id.  Landing and state are written per batch
 id, and a batch id whose state is already committed is skipped, so a
 restarted stream that replays its last micro-batch lands nothing twice.
-Input must arrive in time order per media (as scheduled polling produces);
-for arrival out of time order use ``vidpulse.streaming.changes``.
+Polls may arrive in any order; the pages of a feed pass must arrive together.
 """
 
 from __future__ import annotations
