@@ -1,5 +1,6 @@
 """Streaming jobs fed slice by slice, with a restart, end equal to the batch jobs."""
 
+import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,21 @@ def test_change_stream_with_late_polls_equals_batch(spark, data_dir, work_dir):
     assert _rows(changes.read_changes(spark, table), cols) == _rows(ingest.changed_polls(polls), cols)
 
 
+def test_polls_late_by_months_revise_earlier_decisions(spark, work_dir):
+    # Made-up polls: (poll_id, day, value), one list per run of the stream.
+    runs = [[(1, 0, "A"), (2, 10, "B"), (3, 60, "B")], [(4, 5, "B")], [(5, 200, "C"), (6, 7, "A")]]
+    standing = [[1, 2], [1, 4], [1, 2, 4, 5, 6]]
+    schema = "poll_id long, run_id long, media_id string, polled_at timestamp, http_status int, payload string"
+    landing, table, ckpt = f"{work_dir}/landing", f"{work_dir}/table", f"{work_dir}/ckpt"
+    start = dt.datetime(2026, 1, 1)
+    for rows, expected in zip(runs, standing):
+        polls = [(n, 1, "m", start + dt.timedelta(days=day), 200, f'{{"v": "{value}"}}') for n, day, value in rows]
+        spark.createDataFrame(polls, schema).write.mode("append").parquet(landing)
+        changes.run_change_stream(spark, landing, table, ckpt)
+        assert _rows(changes.read_changes(spark, table), ["poll_id"]) == [(n,) for n in expected]
+        changes.compact_decisions(spark, table)
+
+
 def test_feed_stream_with_split_passes_equals_batch(spark, data_dir, work_dir):
     pages = read_table(spark, f"{data_dir}/sf0.01", "feed_pages")
     landing, bronze, ckpt = f"{work_dir}/landing", f"{work_dir}/bronze", f"{work_dir}/ckpt"

@@ -2,148 +2,56 @@
 
 Polls arrive in arrival (poll id) order, but whether a poll is a change is
 decided in polled_at order.  A late poll can therefore turn a kept poll into
-an unchanged one, or the reverse.  Per media, the state holds the recent
-usable polls as (time, id, payload digest, kept) in time order; a
-micro-batch inserts the new polls, re-decides the affected neighbours and
-emits every decision that is new or changed.  Decisions are appended under
-the batch id, and the result takes each poll's latest decision.
-
-State stays bounded: polls older than ``horizon`` before the newest poll of
-the media are dropped, except the last of them, which anchors the
-comparison for the next one.  Polls arriving more than ``horizon`` late are
-compared with that anchor.
+an unchanged one, or the reverse.  The stream keeps a log of its decisions;
+each micro-batch decides on its own polls and on the polls that follow them
+in time (see ``vidpulse.plans.ingest.poll_decisions``), however late they
+are, and appends what is new or changed under its batch id.  The result takes
+each poll's latest decision.
+
+A micro-batch that is repeated after a crash finds its polls in the log if
+they were written, and adds nothing.  Every micro-batch reads the log, which
+holds one row per usable poll once it has been compacted.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vidpulse.plans.ingest import usable_polls
+from vidpulse.plans.ingest import SNAPSHOT_STATE, poll_decisions, usable_polls
 from vidpulse.schemas import POLLS
 from vidpulse.streaming.common import compact, read_batches, read_stream, run_until_done, write_batch
 
-# The state functions below run in Python workers, which need not have this
-# package installed; pickling this module by value ships them with the job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DECISIONS = "poll_id bigint, media_id string, snapshot_ts timestamp, payload string, kept boolean"
-STATE = "entries string, anchored boolean"
-DEFAULT_HORIZON_DAYS = 30
-
-
-def decide(entries: list, anchored: bool) -> list:
-    """Re-decide kept flags in time order; returns the entries whose decision is new or changed."""
-    changed = []
-    prev_digest = None
-    for i, entry in enumerate(entries):
-        if i == 0 and anchored:
-            keep = entry[3]
-        else:
-            keep = prev_digest is None or entry[2] != prev_digest
-        if entry[3] is None or entry[3] != keep:
-            entry[3] = keep
-            changed.append(entry)
-        prev_digest = entry[2]
-    return changed
-
-
-def evict(entries: list, anchored: bool, horizon_us: int) -> tuple[list, bool]:
-    """Drop entries older than the horizon, keeping the last of them as the anchor."""
-    if not entries:
-        return entries, anchored
-    cutoff = entries[-1][0] - horizon_us
-    recent = next((i for i, e in enumerate(entries) if e[0] >= cutoff), len(entries))
-    if recent > 1:
-        return entries[recent - 1:], True
-    return entries, anchored
-
-
-def tracker(horizon_us: int):
-    """The per-media state function for ``applyInPandasWithState``."""
-
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (media_id,) = key
-        if state.exists:
-            stored, anchored = state.get
-            entries = json.loads(stored)
-        else:
-            entries, anchored = [], False
-        known = {e[1] for e in entries}
-        payloads = {}
-        for pdf in batches:
-            micros = pdf["polled_at"].astype("datetime64[us]").astype("int64")
-            for poll_id, at, digest, payload in zip(pdf["poll_id"], micros, pdf["digest"], pdf["payload"]):
-                poll_id = int(poll_id)
-                if poll_id in known:
-                    continue
-                known.add(poll_id)
-                entries.append([int(at), poll_id, digest, None])
-                payloads[poll_id] = payload
-        if not payloads:
-            return
-        entries.sort(key=lambda e: (e[0], e[1]))
-        changed = decide(entries, anchored)
-        entries, anchored = evict(entries, anchored, horizon_us)
-        state.update((json.dumps(entries), anchored))
-        if changed:
-            yield pd.DataFrame({
-                "poll_id": [e[1] for e in changed],
-                "media_id": [media_id] * len(changed),
-                "snapshot_ts": pd.to_datetime([e[0] for e in changed], unit="us"),
-                "payload": [payloads.get(e[1]) for e in changed],
-                "kept": [bool(e[3]) for e in changed],
-            })
-
-    return track
-
-
-def decisions(polls: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
-    """Streaming decisions (poll_id, media_id, snapshot_ts, payload, kept) for usable polls."""
-    usable = usable_polls(polls)
-    return usable.groupBy("media_id").applyInPandasWithState(
-        tracker(horizon_days * 86_400_000_000), DECISIONS, STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
 
 def latest_decisions(log: DataFrame) -> DataFrame:
-    """Each poll's latest decision, with the payload from whichever emission carried it (batch_id kept)."""
-    return log.groupBy("poll_id").agg(
-        F.max("media_id").alias("media_id"),
-        F.max("snapshot_ts").alias("snapshot_ts"),
-        F.max("payload").alias("payload"),
-        F.max_by("kept", "batch_id").alias("kept"),
-        F.max("batch_id").alias("batch_id"),
+    """Each poll's latest decision (batch_id kept)."""
+    newest = log.groupBy("poll_id", "media_id", "polled_at", "digest").agg(
+        F.max_by(F.struct("payload", "kept", "batch_id"), F.struct("batch_id", "kept")).alias("newest")
     )
+    return newest.select("poll_id", "media_id", "polled_at", "digest", "newest.*")
 
 
 def read_changes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Kept polls after everything processed: each poll's latest decision, with its payload."""
-    latest = latest_decisions(read_batches(spark, f"{table_dir}/decisions", DECISIONS))
-    return latest.where("kept").select("poll_id", "media_id", "snapshot_ts", "payload")
+    """Kept polls after everything processed: poll_id, media_id, snapshot_ts, payload."""
+    latest = latest_decisions(read_batches(spark, f"{table_dir}/decisions", SNAPSHOT_STATE))
+    return latest.where("kept").select("poll_id", "media_id", F.col("polled_at").alias("snapshot_ts"), "payload")
 
 
 def compact_decisions(spark: SparkSession, table_dir: str) -> None:
     """Compact the decision log written by ``run_change_stream``; run it between stream runs."""
-    compact(spark, f"{table_dir}/decisions", DECISIONS, latest_decisions)
+    compact(spark, f"{table_dir}/decisions", SNAPSHOT_STATE, latest_decisions)
 
 
 def run_change_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-    horizon_days: int = DEFAULT_HORIZON_DAYS, max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Process all polls landed so far, appending decisions under each micro-batch id."""
     polls = read_stream(spark, landing_dir, POLLS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{table_dir}/decisions", batch_id)
+        log = read_batches(spark, f"{table_dir}/decisions", SNAPSHOT_STATE)
+        decided = poll_decisions(usable_polls(batch), log).drop("before")
+        write_batch(decided, f"{table_dir}/decisions", batch_id)
 
-    run_until_done(decisions(polls, horizon_days), handle, checkpoint_dir, state_partitions=state_partitions)
+    run_until_done(polls, handle, checkpoint_dir, output_mode="append")
