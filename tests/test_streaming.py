@@ -31,14 +31,15 @@ def test_visitor_stream_equals_batch(spark, data_dir, work_dir):
     for i, part in enumerate(_land_slices(records, order, landing, 3)):
         part.coalesce(1).write.mode("append").parquet(landing)
         if i != 1:
-            visitors.run_visitor_stream(spark, landing, table, ckpt, "2027-01-01", max_files_per_trigger=1)
+            visitors.run_visitor_stream(spark, landing, table, ckpt, max_files_per_trigger=1)
         if i == 0:
             visitors.compact_visitor_tables(spark, table)
     cols = [c for c in silver.fact_visitors(records).columns if c != "ingested_at"]
     assert _rows(visitors.read_current_visitors(spark, table), cols) == _rows(silver.fact_visitors(records), cols)
-    audience = gold.audience_from_raw(spark, f"{data_dir}/odd", "2027-01-01")
-    cols = [c for c in audience.columns if c != "ingested_at"]
-    assert _rows(visitors.read_audience(spark, table), cols) == _rows(audience, cols)
+    for as_of in ("2027-01-01", "2027-03-01"):
+        audience = gold.audience_from_raw(spark, f"{data_dir}/odd", as_of)
+        cols = [c for c in audience.columns if c != "ingested_at"]
+        assert _rows(visitors.read_audience(spark, table, as_of), cols) == _rows(audience, cols)
     counts = {r.platform: r["count"] for r in visitors.read_platform_counts(spark, table).collect()}
     expected = {r.platform: r["count"] for r in silver.fact_visitors(records).where("platform is not null")
                 .groupBy("platform").count().collect()}

@@ -6,7 +6,8 @@ one such struct per visitor, and each micro-batch emits the visitors that
 received records.  Every emitted row is appended to
 a batch-partitioned log; the current table takes, per visitor, the best row
 of the log, and among identical rows the earliest, so ingested_at is when the
-row last changed.  Exact repeats and late records with older activity leave
+row last changed.  Audience rows are derived from it when read, so recency is
+right for visitors without new records too.  Exact repeats and late records with older activity leave
 the current row as it was.
 """
 
@@ -15,10 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.functions.tiers import visitor_segment
 from vidpulse.operators.latest import latest_per_key
-from vidpulse.plans import silver
-from vidpulse.schemas import FACT_AUDIENCE_COLUMNS, FACT_VISITORS_COLUMNS, VISITOR_ROWS
+from vidpulse.plans import gold, silver
+from vidpulse.schemas import FACT_VISITORS_COLUMNS, VISITOR_ROWS
 from vidpulse.session import as_of_date
 from vidpulse.streaming.common import compact, read_batches, read_stream, run_until_done, write_batch
 
@@ -28,7 +28,6 @@ LOG_SCHEMA = (
     "org_name string, org_title string, browser string, browser_version string, platform string, "
     "mobile boolean, landed_at timestamp, batch_key string, ingested_at timestamp"
 )
-AUDIENCE_SCHEMA = f"{LOG_SCHEMA}, recency_days int, frequency bigint, visitor_segment string"
 DELTA_SCHEMA = "platform string, delta bigint"
 
 
@@ -59,19 +58,17 @@ def read_current_visitors(spark: SparkSession, table_dir: str) -> DataFrame:
     return current_from_log(log).select(*FACT_VISITORS_COLUMNS)
 
 
-def read_audience(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored gold audience table (fact_audience_insights columns)."""
-    log = read_batches(spark, f"{table_dir}/audience", AUDIENCE_SCHEMA)
-    return current_from_log(log).select(*FACT_AUDIENCE_COLUMNS)
+def read_audience(spark: SparkSession, table_dir: str, as_of=None) -> DataFrame:
+    """The gold audience table (fact_audience_insights columns) of the stored visitors, as of a date."""
+    return gold.audience_insights(read_current_visitors(spark, table_dir), as_of_date(spark, as_of))
 
 
 def compact_visitor_tables(spark: SparkSession, table_dir: str) -> None:
-    """Compact the visitor, audience and platform-count logs written by ``run_visitor_stream``.
+    """Compact the visitor and platform-count logs written by ``run_visitor_stream``.
 
     Run it between stream runs, so that every batch it covers is committed.
     """
     compact(spark, f"{table_dir}/log", LOG_SCHEMA, current_from_log)
-    compact(spark, f"{table_dir}/audience", AUDIENCE_SCHEMA, current_from_log)
     compact(
         spark, f"{table_dir}/platform_deltas", DELTA_SCHEMA,
         lambda rows: rows.groupBy("platform").agg(F.sum("delta").alias("delta"), F.max("batch_id").alias("batch_id")),
@@ -86,8 +83,8 @@ def read_platform_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("count") / total).orderBy(F.col("count").desc(), "platform")
 
 
-def visitor_stream_handler(spark: SparkSession, table_dir: str, as_of=None):
-    """foreachBatch handler: log emitted rows, their audience rows, and platform count changes."""
+def visitor_stream_handler(spark: SparkSession, table_dir: str):
+    """foreachBatch handler: log emitted rows and platform count changes."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         emitted = batch.withColumn("ingested_at", F.current_timestamp()).select(*LOG_SCHEMA_COLUMNS)
@@ -110,12 +107,6 @@ def visitor_stream_handler(spark: SparkSession, table_dir: str, as_of=None):
             deltas = gained.unionByName(lost).groupBy("platform").agg(F.sum("d").cast("bigint").alias("delta"))
             write_batch(deltas, f"{table_dir}/platform_deltas", batch_id)
             write_batch(emitted, log_dir, batch_id)
-            recency = F.datediff(as_of_date(spark, as_of), F.to_date("last_active_at")).cast("int")
-            frequency = F.col("load_count") + F.col("play_count")
-            audience = emitted.withColumn("recency_days", recency).withColumn("frequency", frequency).withColumn(
-                "visitor_segment", visitor_segment(F.col("frequency"))
-            )
-            write_batch(audience, f"{table_dir}/audience", batch_id)
         finally:
             emitted.unpersist()
 
@@ -127,11 +118,11 @@ LOG_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in LOG_SCHEMA.split(",")]
 
 def run_visitor_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-    as_of=None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> None:
-    """Process all visitor records landed so far into the stored visitor, audience and platform tables."""
+    """Process all visitor records landed so far into the stored visitor and platform tables."""
     records = read_stream(spark, landing_dir, VISITOR_ROWS, max_files_per_trigger)
     run_until_done(
-        preferred_records(records), visitor_stream_handler(spark, table_dir, as_of), checkpoint_dir,
+        preferred_records(records), visitor_stream_handler(spark, table_dir), checkpoint_dir,
         state_partitions=state_partitions,
     )
