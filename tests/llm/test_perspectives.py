@@ -10,5 +10,7 @@ def test_each_speaker_is_the_assistant_once(spark):
     rows = sorted((row.perspective, row.turn, row.rendered, row.trained) for row in found.collect())
     assert len(rows) == 9
     assert rows[:3] == [
-        ("ann", 0, "assistant: Hi\n", True), ("ann", 1, "user: bob: Hello\n", False), ("ann", 2, "user: unknown: \n", False),
-    ]
+        ("ann", 0, "assistant: Hi\n", True),
+        ("ann", 1, "user: bob: Hello\n", False),
+        ("ann", 2, "user: unknown: \n", False),
+    ]

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from vidpulse.llm import (
     exact_dedup, language_id, main_text, mixing, near_dedup, nearest, tables, toxicity, warc, word_bpe,
-)
+)
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Odd texts made up for the tests.
