@@ -26,6 +26,8 @@ def test_landed_object_folder_gives_the_same_silver_table(spark, data_dir, work_
     assert sorted(r.object_key for r in landed.select("object_key").collect()) == sorted(
         r.object_key for r in objects.select("object_key").collect() if not hidden(r.object_key)
     )
+    elsewhere = read_landed_objects(spark, root, prefix="file:/elsewhere/")
+    assert elsewhere.where(~F.col("object_key").startswith("file:") | F.col("object_key").isNull()).isEmpty()
     cols = silver.fact_media(objects).columns
     got = sorted(tuple(r) for r in silver.fact_media(landed).select(*cols).collect())
     assert got == sorted(tuple(r) for r in silver.fact_media(objects).select(*cols).collect())
