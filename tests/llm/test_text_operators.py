@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,20 @@ def test_disguised_words_are_restored(spark):
     assert [marks[text] for _, text in disguised] == [1, 1, 1, 0, 0, 0]
 
 
+def test_toxic_words_count_once_for_each_different_text():
+    # Made-up texts that share their commonest word, which also has the smallest CRC-32 of all their words.
+    rng = random.Random(5)
+    words = sorted({"".join(rng.choices("bcdfgklmnprstv", k=6)) for _ in range(3000)}, key=lambda word: zlib.crc32(word.encode()))
+    common, others = words[0], [word for word in words if word[:3] not in ("mor", "zzz")]
+    text = lambda *more: " ".join({common, *rng.sample(others, 40), *more})
+    copied = text("zzzchance")
+    rows = [(text("moron"), 1) for _ in range(20)] + [(f"{copied} {n}", 1) for n in range(20)] + [(text(), 0) for _ in range(200)]
+    rows += [(text("mortar"), 0) for _ in range(4)]
+    model = toxicity.train_words(rows)
+    assert model.score(text("moron")) >= 0.5
+    assert max(map(model.score, [text("zzzchance"), text("mortar"), text()])) < 0.5
+
+
 def test_languages_of_short_texts(spark):
     # Two made-up languages with syllables of their own.
     rng = random.Random(3)

@@ -20,8 +20,7 @@ from __future__ import annotations
 
 import re
 import string
-import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,11 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidpulse.llm.near_dedup import BAND, are_linked, registers, shingle_set
 from vidpulse.llm.tables import held_out, read_table, sampled_rows, unused_name, with_results
 
 TRAINING_ROWS = 8_000
 PIECES_KEPT = 500_000
 """Pieces of text a Python worker remembers the reading of, before it starts afresh."""
+LIMITS = (0.8, 0.7, 0.6, 0.5)
+"""Chances that a word's beginning may have to exceed to count."""
 
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -196,18 +198,38 @@ def lowest_share(part: float, total: float, certainty: float) -> float:
     return (share + width / 2 - (width * share * (1 - share) + width**2 / 4) ** 0.5) / (1 + width)
 
 
+def near_copy_groups(texts: list[str]) -> list[int]:
+    """For each text a number that it shares with its near copies: texts with four fifths of their words in common.
+
+    Texts are compared with the first of each group that agrees with them in a
+    band of their sketches, so texts that only share common words rarely meet.
+    """
+    sets = [shingle_set(text, 1).tobytes() for text in texts]
+    groups, firsts = [0] * len(texts), defaultdict(list)
+    for place in sorted(range(len(sets)), key=sets.__getitem__):
+        words = np.frombuffer(sets[place], np.uint64)
+        bands = list(enumerate(map(bytes, registers(words).reshape(-1, BAND)))) if len(words) else [()]
+        met = dict.fromkeys(first for band in bands for first in firsts[band])
+        groups[place] = next((first for first in met if sets[first] == sets[place] or are_linked(sets[first], sets[place])), place)
+        if groups[place] == place:
+            for band in bands:
+                firsts[band].append(place)
+    return groups
+
+
 def train_words(rows: list[tuple[str, int]], certainty: float = 2.5) -> WordModel | None:
     """A model from pairs of the different words a text holds (separated by spaces) and its label.
 
     The chance that a beginning makes a text toxic is the least that its share of
     toxic texts can be with some certainty.  Only chances above a limit count; of a
     few limits, the one with the fewest errors on these same rows is used.  Copies
-    would make chance findings look certain, so texts whose words have the same
-    smallest hash, as near copies mostly do, count as one.
+    would make chance findings look certain, so near copies count as one text.
+    A beginning that owes its chance to longer ones, as "lose" may to "loser", is
+    left out if the texts with its other words are mostly not toxic.
     """
     if not rows:
         return None
-    groups = [min(map(zlib.crc32, words.encode().split()), default=0) for words, _ in rows]
+    groups = near_copy_groups([words for words, _ in rows])
     sizes = Counter(groups)
     toxic, held = Counter(), Counter()
     for (words, label), group in zip(rows, groups, strict=True):
@@ -217,18 +239,29 @@ def train_words(rows: list[tuple[str, int]], certainty: float = 2.5) -> WordMode
     toxic = {part: count for part, count in toxic.items() if lowest_share(count, count, certainty) > 0.5}
     different = set(chain.from_iterable(words.split() for words, _ in rows))
     parts_of = {word: parts for word in different if (parts := toxic.keys() & beginnings(word))}
-    found = [set().union(*(parts_of[word] for word in parts_of.keys() & words.split())) for words, _ in rows]
-    for parts, group in zip(found, groups, strict=True):
-        for part in parts:
+    marked = [parts_of.keys() & words.split() for words, _ in rows]
+    for words, group in zip(marked, groups, strict=True):
+        for part in set().union(*map(parts_of.__getitem__, words)):
             held[part] += 1 / sizes[group]
     chances = {part: lowest_share(count, held[part], certainty) for part, count in toxic.items()}
-    highest = [max(map(chances.__getitem__, parts), default=0.0) for parts in found]
+    chances = {part: chance for part, chance in chances.items() if chance > min(LIMITS)}
+    while True:
+        likeliest, toxic, held = WordModel(chances, 0.0), Counter(), Counter()
+        for words, (_, label), group in zip(marked, rows, groups, strict=True):
+            for part in set(map(likeliest.__getitem__, words)):
+                held[part] += 1 / sizes[group]
+                toxic[part] += bool(label) / sizes[group]
+        misleading = {part for part in chances if toxic[part] < held[part] / 2}
+        if not misleading:
+            break
+        chances = {part: chance for part, chance in chances.items() if part not in misleading}
+    highest = [max((likeliest.chances[likeliest[word]] for word in words), default=0.0) for words in marked]
 
     def errors(limit: float) -> float:
         wrong = ((chance > limit) != bool(label) for chance, (_, label) in zip(highest, rows, strict=True))
         return sum(is_wrong / sizes[group] for is_wrong, group in zip(wrong, groups, strict=True))
 
-    limit = min((0.8, 0.7, 0.6, 0.5), key=errors)
+    limit = min(LIMITS, key=errors)
     others = [label for chance, (_, label) in zip(highest, rows, strict=True) if chance <= limit]
     base = min(0.49, (sum(others) + 0.5) / (len(others) + 1))
     return WordModel({part: chance for part, chance in chances.items() if chance > limit}, base)
