@@ -96,6 +96,16 @@ def test_mix_meets_targets(spark):
     assert sorted(mix.collect(), key=str) == sorted(mixing.document_copies(sized).collect(), key=str)
 
 
+def test_mix_of_few_documents_meets_targets(spark):
+    sizes = {"a": [100] * 10, "b": [100] * 40, "c": [310, 250, 240, 130, 120, 90, 70, 40, 20, 10]}
+    rows = [(place, name, size) for name, some in sizes.items() for place, size in enumerate(some)]
+    sized = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "row_number long, doc_id long, source string, size long")
+    mix = mixing.document_copies(sized, (1, 4, 1), 1800)
+    totals = mix.groupBy("source").agg(F.sum(F.expr("copies * size")).alias("taken"), F.max("target").alias("target"))
+    assert {row.source: row.taken for row in totals.collect()} == {"a": 300, "b": 1200, "c": 300}
+    assert mix.count() == len(rows)
+
+
 def test_bpe_matches_the_library(odd):
     library = Tokenizer.from_file(VOCABULARY)
     texts = {row.doc_id: row.text or "" for row in odd.collect()}

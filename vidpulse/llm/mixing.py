@@ -8,9 +8,10 @@ source's documents, one offset per source is added, and a document is taken once
 for every whole number that the running sum crosses.  Documents run in order of
 size, so both short and long ones are taken evenly.  Of ``OFFSETS`` random
 offsets, a source uses the one whose documents come closest to its target in
-words.  A document that alone holds over a ``LONG_SHARE`` of its source has its
-expected copies rounded to a whole number, and the others make up for it, as no
-choice of offset could.
+words.  Documents that each hold over a ``LONG_SHARE`` of their source are too few
+for an offset to even out.  They are taken first, from the longest down: expected
+copies are rounded to a whole number, and the words this takes too many or too few
+are carried over to the next document, and at last to the shorter ones.
 
 Offsets come from hashes of the source's name and a seed, and ties in size run
 in order of doc_id, so repeated runs agree.  A null text has size 0.  Rows
@@ -100,6 +101,25 @@ def crossings(offset: Column) -> Column:
     return F.floor(F.col("place") * F.col("rate") + offset) - F.floor((F.col("place") - 1) * F.col("rate") + offset)
 
 
+def long_copies(long: DataFrame) -> DataFrame:
+    """``long`` (rows with source, size and rate, a few of each source at most) with copies instead of rate.
+
+    What rounding leaves of a source's words is carried from each row to the next shorter one.
+    """
+    names = [name for name in long.columns if name != "rate"]
+
+    def take(so_far: Column, row: Column) -> Column:
+        owed = so_far["owed"] + row["rate"] * row["size"]
+        copies = F.greatest(F.lit(0), F.least(F.lit(MOST_COPIES), F.round(owed / row["size"]))).cast("long")
+        return F.struct((owed - copies * row["size"]).alias("owed"), F.concat(so_far["copies"], F.array(copies)).alias("copies"))
+
+    ordered = F.struct("size", "doc_id", "row_number", *[name for name in long.columns if name not in ("size", "doc_id", "row_number")])
+    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("copies"))
+    sources = long.groupBy("source").agg(F.sort_array(F.collect_list(ordered), asc=False).alias("rows"))
+    taken = sources.select("rows", F.aggregate("rows", start, take)["copies"].alias("copies"))
+    return taken.select(F.inline(F.arrays_zip("rows", "copies"))).select(*[f"rows.{name}" for name in names], "copies")
+
+
 def document_copies(
     docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), total: float | None = None, seed: int = 0
 ) -> DataFrame:
@@ -114,7 +134,7 @@ def document_copies(
     rows = sized.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
     rows = rows.select("r.*", "source_size", "target", "rate")
     is_long = F.col("size") > F.col("source_size") * LONG_SHARE
-    long = rows.where(is_long).withColumn("copies", F.round("rate").cast("long"))  # a few of each source at most
+    long = staged(long_copies(rows.where(is_long)), "mix-long")
     taken = long.groupBy("source").agg(F.sum(F.expr("copies * size")).alias("taken"), F.sum("size").alias("held"))
     others = (
         targets.alias("t").join(taken.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
@@ -142,7 +162,7 @@ def document_copies(
         .join(staged(best, "mix-offsets").alias("b"), F.col("r.source").eqNullSafe(F.col("b.source")))
         .select("r.*", crossings(F.col("offset")).alias("copies"))
     )
-    return short.select(*long.drop("rate").columns).unionByName(long.drop("rate"))
+    return short.select(*long.columns).unionByName(long)
 
 
 def mix_documents(
