@@ -175,6 +175,13 @@ def test_main_text_of_pages(spark):
     assert [row.text for row in found.collect()] == ["A & B\nFirst bold text.\nSecond.", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div><b>", ""])
+def test_head_ends_without_its_end_tag(start):
+    head = "<html><head><meta charset='utf-8'><title>T</title><style>p {}</style>\n"
+    closed = main_text.page_blocks(f"{head}</head>{start}Text.")
+    assert main_text.page_blocks(head + start + "Text.") == closed and [text for _, text in closed] == ["Text."]
+
+
 def test_nearest_recall(spark):
     rng = random.Random(4)
     rows = [(n, [rng.gauss(0, 1) for _ in range(8)]) for n in range(600)]

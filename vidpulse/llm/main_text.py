@@ -38,6 +38,8 @@ UNSEEN = {"script", "style", "template", "noscript", "head", "title", "svg", "if
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "em", "font", "i", "img", "kbd", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 CLOSED_BY_BLOCK = {"p"}
+IN_HEAD = {"base", "basefont", "bgsound", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+"""Tags that may stand in a page's head; any other one ends it, as </head> can be left out."""
 
 
 class BlockParser(HTMLParser):
@@ -55,7 +57,13 @@ class BlockParser(HTMLParser):
             self.blocks.append((self.path, text))
         self.pieces = []
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             if self.open and any(name in CLOSED_BY_BLOCK for name, _ in self.open):
@@ -76,6 +84,8 @@ class BlockParser(HTMLParser):
             del self.open[places[-1] :]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not any(name in UNSEEN for name, _ in self.open):
             if not self.pieces or not "".join(self.pieces).strip():
                 self.path = [name for _, names in self.open for name in names]
