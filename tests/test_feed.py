@@ -3,9 +3,12 @@
 import datetime as dt
 import random
 
+import pytest
+
+from pyspark.sql import functions as F
 
 from vidpulse.operators.feed import taken_records
-from vidpulse.plans.ingest import feed_run, pass_report
+from vidpulse.plans.ingest import committed_feed, ingest_feed_run, pass_index
 from vidpulse.schemas import FEED_PAGES
 from vidpulse.sources.tables import read_table
 from tests.feed_brute import brute_feed
@@ -22,11 +25,15 @@ def _pages_df(spark, pages):
     return spark.createDataFrame(rows, FEED_PAGES)
 
 
-def _spark_feed(spark, pages):
-    taken, passes = feed_run(_pages_df(spark, pages))
-    rows = sorted((r.fetch_id, r.page, r.pos, r.account_id, r.record.visitor_key) for r in taken.collect())
+def _spark_feed(spark, pages, folder, runs=1):
+    """What ``runs`` ingest runs leave behind, the pages dealt out to them one by one in turn or in parts."""
+    parts = [pages[number::runs] for number in range(runs)]
+    for batch_id, part in enumerate(parts):
+        ingest_feed_run(spark, _pages_df(spark, part), f"{folder}/bronze", f"{folder}/state", batch_id)
+    landed = committed_feed(spark, f"{folder}/bronze", f"{folder}/state")
+    rows = sorted((r.fetch_id, r.page, r.pos, r.account_id, r.visitor_key) for r in landed.collect())
     report = {r.fetch_id: (r.checkpoint_before, r.checkpoint_after, r.new_records)
-              for r in pass_report(taken, passes).collect()}
+              for r in pass_index(spark, f"{folder}/state").collect()}
     return rows, report
 
 
@@ -36,7 +43,8 @@ def _pass(fetch_id, day, pages, per_page=2, account="acct"):
              "page": i + 1, "per_page": per_page, "keys": keys} for i, keys in enumerate(pages)]
 
 
-def test_hand_built_passes(spark):
+@pytest.mark.parametrize("runs", [1, 3])
+def test_hand_built_passes(spark, work_dir, runs):
     pages = (
         _pass(1, 1, [["e", "d"], ["c", "b"], ["a"]])          # no checkpoint: all five
         + _pass(2, 2, [["e", "d"], ["c", "b"], ["a"]])        # checkpoint e first: nothing
@@ -47,14 +55,15 @@ def test_hand_built_passes(spark):
         + _pass(7, 7, [["x", "y"]])                           # a repeated page copy below
     )
     pages.append(dict(pages[-1], fetched_at=pages[-1]["fetched_at"] + dt.timedelta(seconds=5)))
-    rows, report = _spark_feed(spark, pages)
+    rows, report = _spark_feed(spark, pages, work_dir, runs)
     expected_rows, expected_passes = brute_feed(pages)
     assert rows == sorted(expected_rows)
     assert report == expected_passes
     assert report[2] == ("e", "e", 0) and report[4] == ("g", "c", 1) and report[5] == ("c", "c", 0)
 
 
-def test_random_feeds_match_brute_force(spark):
+@pytest.mark.parametrize("runs", [1, 4])
+def test_random_feeds_match_brute_force(spark, work_dir, runs):
     rng = random.Random(11)
     pages, fetch_id = [], 0
     for account in ("a1", "a2", "a3"):
@@ -69,7 +78,7 @@ def test_random_feeds_match_brute_force(spark):
             if len(chunks[-1]) == per_page:
                 chunks.append([])
             pages += _pass(fetch_id, day, chunks, per_page, account)
-    rows, report = _spark_feed(spark, pages)
+    rows, report = _spark_feed(spark, pages, work_dir, runs)
     expected_rows, expected_passes = brute_feed(pages)
     assert rows == sorted(expected_rows)
     assert report == expected_passes
@@ -85,3 +94,21 @@ def test_landed_feed_matches_brute_force(spark, data_dir):
         got = sorted((r.fetch_id, r.page, r.pos, r.account_id, r.record.visitor_key) for r in taken.collect())
         expected, _ = brute_feed(pages)
         assert got == sorted(expected), folder
+
+
+def test_a_cut_anywhere_lands_the_same(spark, data_dir, work_dir):
+    """Two accounts interleaved, and runs that end within a pass."""
+    pages = read_table(spark, f"{data_dir}/sf0.01", "feed_pages")
+    second = pages.withColumn("account_id", F.lit("second")).withColumn("fetch_id", F.col("fetch_id") + 1000)
+    both = pages.unionByName(second.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 SECOND"))).persist()
+    taken, _ = taken_records(both)
+    whole = sorted(tuple(r) for r in taken.select("fetch_id", "page", "pos", "record.visitor_key").collect())
+    third = [r.fetched_at for r in both.where("fetch_id = 3").orderBy("page").collect()]
+    bounds = [dt.datetime(2000, 1, 1), third[len(third) // 2], dt.datetime(2026, 9, 1, 12),
+              dt.datetime(2100, 1, 1)]
+    for batch_id, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = both.where((F.col("fetched_at") >= low) & (F.col("fetched_at") < high))
+        ingest_feed_run(spark, part, f"{work_dir}/bronze", f"{work_dir}/state", batch_id)
+    landed = committed_feed(spark, f"{work_dir}/bronze", f"{work_dir}/state")
+    assert sorted(tuple(r) for r in landed.select("fetch_id", "page", "pos", "visitor_key").collect()) == whole
+    assert ingest_feed_run(spark, both, f"{work_dir}/bronze", f"{work_dir}/state", 9).isEmpty()

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from vidpulse.operators.feed import taken_records
 from vidpulse.plans import ingest, refresh, silver
 from vidpulse.sources.bronze import land
 from vidpulse.sources.tables import read_table
@@ -68,7 +69,7 @@ def test_failed_run_is_repeated_without_duplicates(spark, data_dir, work_dir):
 
 def test_feed_runs_by_pass_equal_one_run(spark, data_dir, work_dir):
     pages = read_table(spark, f"{data_dir}/sf0.01", "feed_pages")
-    whole = _keys(ingest.feed_run(pages)[0], "fetch_id", "page", "pos")
+    whole = _keys(taken_records(pages)[0], "fetch_id", "page", "pos")
     fetches = sorted(r.fetch_id for r in pages.select("fetch_id").distinct().collect())
     half = fetches[len(fetches) // 2]
     a = ingest.ingest_feed_run(spark, pages.where(F.col("fetch_id") < half), f"{work_dir}/b", f"{work_dir}/s", 1)

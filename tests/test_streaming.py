@@ -80,12 +80,12 @@ def test_feed_stream_with_split_passes_equals_batch(spark, data_dir, work_dir):
     for i, part in enumerate(_land_slices(pages, F.unix_micros("fetched_at").cast("double"), landing, 5)):
         part.coalesce(1).write.mode("append").parquet(landing)
         if i in (1, 4):
-            feed.run_feed_stream(spark, landing, bronze, ckpt, max_files_per_trigger=1)
+            feed.run_feed_stream(spark, landing, bronze, f"{work_dir}/state", ckpt, max_files_per_trigger=1)
     cols = ["fetch_id", "page", "pos", "account_id", "visitor_key"]
     taken, _ = taken_records(pages)
     taken = taken.select("fetch_id", "page", "pos", "account_id", F.col("record.visitor_key").alias("visitor_key"))
     expected = _rows(taken, cols)
-    assert _rows(feed.read_landed_feed(spark, bronze), cols) == expected
+    assert _rows(ingest.committed_feed(spark, bronze, f"{work_dir}/state"), cols) == expected
 
 
 def test_media_stream_equals_batch(spark, data_dir, work_dir):

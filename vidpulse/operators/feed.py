@@ -21,82 +21,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def pass_summaries(pages: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """One row per pass: fetch_id, account_id, fetched_at, checkpoint_before, checkpoint_after,
-    first_page_records and last_page (the first short page, null when none).
+def pass_heads(pages: DataFrame) -> DataFrame:
+    """One row per pass, from its lowest page: fetch_id, account_id, fetched_at, first_page and head.
 
-    ``state`` (account_id, checkpoint) seeds the checkpoint of each account's
-    first pass, as left by an earlier run; without it the first pass has none.
-    Copies of a page (same fetch_id and page) count once.
+    ``head`` holds the key (k) of that page's first record, and is null if the page is empty.
     """
-    per_pass = pages.groupBy("fetch_id").agg(
+    first = F.when(F.size("visitors") > 0, F.struct(F.get("visitors", F.lit(0))["visitor_key"].alias("k")))
+    return newest_heads(pages.select("fetch_id", "account_id", "fetched_at", F.col("page").alias("first_page"), first.alias("head")))
+
+
+def newest_heads(heads: DataFrame) -> DataFrame:
+    """Heads of the same passes, found in parts, put together."""
+    return heads.groupBy("fetch_id").agg(
         F.min("account_id").alias("account_id"),
         F.min("fetched_at").alias("fetched_at"),
-        F.min_by(
-            F.when(F.size("visitors") > 0, F.struct(F.col("visitors")[0]["visitor_key"].alias("k"))),
-            F.col("page"),
-        ).alias("_first"),
-        F.min(F.when(F.size("visitors") < F.col("per_page"), F.col("page"))).alias("last_page"),
+        F.min("first_page").alias("first_page"),
+        F.min_by("head", "first_page").alias("head"),
     )
+
+
+def with_checkpoints(heads: DataFrame) -> DataFrame:
+    """``heads`` with the checkpoint of their account before and after each pass."""
     order = Window.partitionBy("account_id").orderBy("fetched_at", "fetch_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last("_first", ignorenulls=True).over(earlier)
-    per_pass = per_pass.withColumn("_carried", carried)
-    if state is not None:
-        per_pass = per_pass.join(
-            state.select("account_id", F.struct(F.col("checkpoint").alias("k")).alias("_seed")),
-            "account_id",
-            "left",
-        )
-        before = F.coalesce(F.col("_carried"), F.col("_seed"))
-    else:
-        before = F.col("_carried")
-    per_pass = per_pass.withColumn("_before", before)
-    return per_pass.select(
-        "fetch_id",
-        "account_id",
-        "fetched_at",
-        F.col("_before.k").alias("checkpoint_before"),
-        F.coalesce(F.col("_first"), F.col("_before")).getField("k").alias("checkpoint_after"),
-        "last_page",
+    before = F.last("head", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.last("head", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return heads.select(
+        "*", before.getField("k").alias("checkpoint_before"), after.getField("k").alias("checkpoint_after")
     )
 
 
-def feed_records(pages: DataFrame) -> DataFrame:
-    """Every record of every pass with its position: fetch_id, page, pos, per_page, record fields.
+def cut_pages(pages: DataFrame, passes: DataFrame) -> DataFrame:
+    """The records that each pass takes: fetch_id, page, pos, account_id, record.
 
-    Copies of a page (same fetch_id and page) are read once.
+    ``passes`` has fetch_id and checkpoint_before.  The cut is looked for in each
+    page's own array, so only records that are taken become rows.  Copies of a page
+    (same fetch_id and page) are read once.
     """
-    unique_pages = pages.dropDuplicates(["fetch_id", "page"])
-    return unique_pages.select(
-        "fetch_id",
-        "account_id",
-        "page",
-        F.posexplode("visitors").alias("pos", "record"),
-    ).select("fetch_id", "account_id", "page", F.col("pos").cast("int").alias("pos"), "record")
-
-
-def taken_records(pages: DataFrame, state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(taken, passes): the records each pass takes, and the pass summaries.
-
-    taken has fetch_id, page, pos, account_id, record.  The checkpoint match
-    and the short-page limit are found with aggregates per pass and joined
-    back; Spark's adaptive execution turns those joins into broadcasts when the
-    per-pass summaries are small, and splits a pass that is hot.
-    """
-    passes = pass_summaries(pages, state)
-    records = feed_records(pages)
-    limits = passes.select("fetch_id", "checkpoint_before", "last_page")
-    with_limits = records.join(limits, "fetch_id", "inner")
-    cut = (
-        with_limits.where(F.col("record.visitor_key") == F.col("checkpoint_before"))
-        .groupBy("fetch_id")
-        .agg(F.min(F.struct("page", "pos")).alias("_cut"))
+    once = pages.dropDuplicates(["fetch_id", "page"]).join(passes.select("fetch_id", "checkpoint_before"), "fetch_id")
+    keys = F.transform("visitors", lambda visitor: visitor["visitor_key"])
+    place = F.array_position(keys, F.col("checkpoint_before"))
+    limits = once.groupBy("fetch_id").agg(
+        F.min(F.when(place > 0, F.struct("page", (place - 1).cast("int").alias("records")))).alias("cut"),
+        F.min(F.when(F.size("visitors") < F.col("per_page"), F.col("page"))).alias("last_page"),
     )
-    taken = (
-        with_limits.join(cut, "fetch_id", "left")
-        .where(F.col("last_page").isNull() | (F.col("page") <= F.col("last_page")))
-        .where(F.col("_cut").isNull() | (F.struct("page", "pos") < F.col("_cut")))
-        .select("fetch_id", "page", "pos", "account_id", "record")
+    read = once.join(limits, "fetch_id").where("page <= least(coalesce(cut.page, page), coalesce(last_page, page))")
+    taken = F.when(F.col("page") == F.col("cut.page"), F.slice("visitors", F.lit(1), F.col("cut.records"))).otherwise(F.col("visitors"))
+    return read.select("fetch_id", "page", "account_id", F.posexplode(taken).alias("pos", "record")).select(
+        "fetch_id", "page", "pos", "account_id", "record"
     )
-    return taken, passes
+
+
+def taken_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(taken, passes): the records that each pass takes, and the passes with their checkpoints."""
+    passes = with_checkpoints(pass_heads(pages))
+    return cut_pages(pages, passes), passes

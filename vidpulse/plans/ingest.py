@@ -2,7 +2,8 @@
 
 Statistics and curve polls are compared with the last payload kept for the
 same media; only changes land in bronze.  The visitor feed is read down to
-the checkpoint left by the previous pass; only new records land.  Each run
+the checkpoint left by the previous pass; only new records land.  The pages of a
+pass may arrive in different runs, and in any order.  Each run
 writes its landing into its own batch partition first and its state after,
 so a run that fails between the two is simply repeated: the landing is
 rewritten in place and the state is then committed.
@@ -17,25 +18,24 @@ from vidpulse.functions import json_values as J
 from vidpulse.functions.json_values import canonical_digest, parse_object
 from vidpulse.functions.times import parse_iso_utc
 from vidpulse.operators.changes import mark_changes
-from vidpulse.operators.feed import taken_records
+from vidpulse.operators.feed import cut_pages, newest_heads, pass_heads, with_checkpoints
 from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import gold, silver
-from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, VISITOR_RECORD
+from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, FEED_PAGES, VISITOR_RECORD
 from vidpulse.session import new_work_dir, use_utc
 from vidpulse.sources.bronze import (
     SNAPSHOT_LANDING,
     committed_batch,
     land,
     read_landed,
-    read_state,
     read_state_log,
     standing_snapshots,
     write_state,
 )
+from vidpulse.sources.sinks import read_or_empty, write_partitions
 from vidpulse.sources.tables import read_table
 
 SNAPSHOT_STATE = "poll_id bigint, media_id string, polled_at timestamp, payload string, digest string, kept boolean"
-FEED_STATE = "account_id string, checkpoint string, last_fetched_at timestamp, last_fetch_id bigint"
 
 
 # ---------------------------------------------------------------- change detection on polls
@@ -151,51 +151,11 @@ def ingest_media_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- visitor feed
 
-def unprocessed_pages(pages: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Pages of passes newer than each account's last processed pass."""
-    if state is None:
-        return pages
-    passes = pages.groupBy("fetch_id").agg(
-        F.min("account_id").alias("account_id"), F.min("fetched_at").alias("_pass_at")
-    )
-    newer = passes.join(state.select("account_id", "last_fetched_at", "last_fetch_id"), "account_id", "left").where(
-        F.col("last_fetched_at").isNull()
-        | (F.struct("_pass_at", "fetch_id") > F.struct("last_fetched_at", "last_fetch_id"))
-    )
-    return pages.join(newer.select("fetch_id"), "fetch_id", "left_semi")
-
-
-def feed_run(pages: DataFrame, state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(taken, passes) for the passes not yet processed, seeded with the saved checkpoints."""
-    fresh = unprocessed_pages(pages, state)
-    seed = None if state is None else state.select("account_id", "checkpoint")
-    return taken_records(fresh, seed)
-
-
-def pass_report(taken: DataFrame, passes: DataFrame) -> DataFrame:
-    """Per pass: checkpoints before and after, records taken and their newest creation time."""
-    counts = taken.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("new_records"),
-        F.max(parse_iso_utc(F.col("record.created_at"))).alias("last_created_at"),
-    )
-    return passes.join(counts, "fetch_id", "left").select(
-        "fetch_id", "account_id", "fetched_at", "checkpoint_before", "checkpoint_after",
-        F.coalesce(F.col("new_records"), F.lit(0).cast("bigint")).alias("new_records"),
-        "last_created_at",
-    )
-
-
-def next_feed_state(passes: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Per account: the checkpoint after its newest processed pass, and that pass."""
-    latest = passes.select(
-        "account_id", F.col("checkpoint_after").alias("checkpoint"),
-        F.col("fetched_at").alias("last_fetched_at"), F.col("fetch_id").alias("last_fetch_id"),
-    )
-    if state is not None:
-        latest = latest.unionByName(state.select(*latest.columns))
-    return latest_per_key(latest, ["account_id"], ["last_fetched_at", "last_fetch_id"])
-
-
+PASS_INDEX = (
+    "fetch_id bigint, account_id string, fetched_at timestamp, first_page int, head struct<k: string>, "
+    "checkpoint_before string, checkpoint_after string, new_records bigint, last_created_at timestamp"
+)
+PAGE_LOG = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in FEED_PAGES.fields)
 FEED_LANDING = (
     "fetch_id bigint, page int, pos int, account_id string, "
     + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VISITOR_RECORD.fields)
@@ -203,43 +163,101 @@ FEED_LANDING = (
 )
 
 
+def pass_index(spark: SparkSession, state_dir: str) -> DataFrame:
+    """What was last decided on each feed pass, with the run (batch_id) that landed its records."""
+    _, log = read_state_log(spark, f"{state_dir}/passes", PASS_INDEX)
+    if log is None:
+        return spark.createDataFrame([], f"{PASS_INDEX}, batch_id bigint")
+    return latest_per_key(log, ["fetch_id"], ["batch_id"])
+
+
 def ingest_feed_run(
     spark: SparkSession, pages: DataFrame, bronze_dir: str, state_dir: str, batch_id: int
 ) -> DataFrame:
-    """One resumable feed run: land each pass's new records as one visitor batch, then save checkpoints.
-
-    A pass's records land together in their own folder (entity='visitors',
-    batch_id, fetch_id), so each pass is one bronze batch; a pass taking
-    nothing lands nothing.  Returns the rows this run landed.
+    """One resumable feed run: land the new records of each pass, then save what was decided on it.
+
+    Pages are stored as they come, with an index of one row per pass: its first record
+    and checkpoints.  A run decides on the passes that its pages belong to, and on those
+    whose checkpoint changes because of them; it reads only the stored pages of these.
+    So it makes no difference how passes are split between runs.  A pass that is decided
+    again lands again as a whole, and its earlier landing no longer counts (see
+    ``committed_feed``).  Pages already stored change nothing.  Returns the rows that
+    this run landed.
     """
     use_utc(spark)
-    done, state = read_state(spark, state_dir, FEED_STATE)
+    done = committed_batch(spark, f"{state_dir}/passes")
     if done is None or batch_id > done:
-        taken, passes = feed_run(pages, state)
-        rows = taken.select(
-            "fetch_id", "page", "pos", "account_id", "record.*",
-            F.lit(ENTITY_VISITORS).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        known = pass_index(spark, state_dir)
+        seen = read_or_empty(spark, f"{state_dir}/pages", f"{PAGE_LOG}, batch_id bigint")
+        seen = seen.where(F.col("batch_id") <= (-1 if done is None else done))
+        new = pages.dropDuplicates(["fetch_id", "page"]).join(seen.select("fetch_id", "page"), ["fetch_id", "page"], "left_anti")
+        write_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{state_dir}/pages", ["batch_id"])
+        stored = read_or_empty(spark, f"{state_dir}/pages", f"{PAGE_LOG}, batch_id bigint")
+        new = stored.where(F.col("batch_id") == batch_id)
+        fresh = pass_heads(new)
+        heads = newest_heads(fresh.unionByName(known.select(*fresh.columns)))
+        before = known.select("fetch_id", F.struct("checkpoint_before").alias("old")).join(
+            fresh.select("fetch_id", F.lit(True).alias("is_new")), "fetch_id", "full"
         )
-        land(rows, bronze_dir, ("entity", "batch_id", "fetch_id"))
-        write_state(next_feed_state(passes, state), state_dir, batch_id)
+        passes = with_checkpoints(heads).join(before, "fetch_id").where(
+            F.col("is_new") | ~F.col("old.checkpoint_before").eqNullSafe(F.col("checkpoint_before"))
+        ).drop("old", "is_new").persist()
+        try:
+            since = passes.agg(F.min("fetched_at")).first()[0]
+            whole = stored.where((F.col("batch_id") <= (-1 if done is None else done)) | (F.col("batch_id") == batch_id))
+            rows = cut_pages(whole.where(F.col("fetched_at") >= F.lit(since)), passes).select(
+                "fetch_id", "page", "pos", "account_id", "record.*",
+                F.lit(ENTITY_VISITORS).alias("entity"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            land(rows, bronze_dir)
+            counts = read_landed(spark, bronze_dir, FEED_LANDING, ENTITY_VISITORS).where(F.col("batch_id") == batch_id)
+            counts = counts.groupBy("fetch_id").agg(
+                F.count("*").alias("new_records"), F.max(parse_iso_utc(F.col("created_at"))).alias("last_created_at")
+            )
+            write_state(passes.join(counts, "fetch_id", "left").na.fill(0, ["new_records"]), f"{state_dir}/passes", batch_id)
+        finally:
+            passes.unpersist()
     landed = read_landed(spark, bronze_dir, FEED_LANDING, ENTITY_VISITORS)
     return landed.where(F.col("batch_id") == batch_id)
 
 
+def committed_feed(spark: SparkSession, bronze_dir: str, state_dir: str) -> DataFrame:
+    """Every landed feed record that counts: of each pass, what was landed when it was last decided on."""
+    passes = pass_index(spark, state_dir).select("fetch_id", "batch_id", "fetched_at")
+    return read_landed(spark, bronze_dir, FEED_LANDING, ENTITY_VISITORS).join(passes, ["fetch_id", "batch_id"])
+
+
+def _ingest_feed(spark: SparkSession, base_dir: str) -> tuple[str, str]:
+    work = new_work_dir(spark, "ingest-visitors")
+    ingest_feed_run(spark, read_table(spark, base_dir, "feed_pages"), f"{work}/bronze", f"{work}/state", 1)
+    return f"{work}/bronze", f"{work}/state"
+
+
 def ingest_visitor_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every pass's new feed records; return fetch_id, page, pos, account_id, visitor_key."""
     use_utc(spark)
-    work = new_work_dir(spark, "ingest-visitors")
-    pages = read_table(spark, base_dir, "feed_pages")
-    landed = ingest_feed_run(spark, pages, f"{work}/bronze", f"{work}/state/visitors", 1)
+    landed = committed_feed(spark, *_ingest_feed(spark, base_dir))
     return landed.select("fetch_id", "page", "pos", "account_id", "visitor_key")
 
 
 def feed_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feed pass: checkpoint before and after, new records and their newest creation time."""
+    """Per feed pass, as the ingest run stores it: checkpoint before and after, new records and their newest creation time."""
     use_utc(spark)
-    taken, passes = feed_run(read_table(spark, base_dir, "feed_pages"))
-    return pass_report(taken, passes)
+    return pass_index(spark, _ingest_feed(spark, base_dir)[1]).select(
+        "fetch_id", "account_id", "fetched_at", "checkpoint_before", "checkpoint_after", "new_records", "last_created_at"
+    )
+
+
+def feed_pass_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed pass, the hours from the newest creation time among its new records to the fetch.
+
+    A growing lag shows that visitors reach the feed late; it is negative when the
+    newest record was created while the pass was being read.
+    """
+    hours = (F.unix_micros("fetched_at") - F.unix_micros("last_created_at")) / F.lit(3_600_000_000)
+    return feed_checkpoints(spark, base_dir).select(
+        "fetch_id", "account_id", "fetched_at", "new_records", "last_created_at", hours.alias("lag_hours")
+    )
 
 
 # ---------------------------------------------------------------- poll health and KPIs from polls

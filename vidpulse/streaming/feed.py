@@ -1,167 +1,27 @@
-"""Streaming visitor-feed ingest: pages arrive as a stream, passes are cut at the carried checkpoint.
+"""Streaming visitor-feed ingest: pages are cut at the checkpoint of the pass before, however they arrive.
 
-Pages of one pass may arrive in different micro-batches and passes of
-different accounts interleave.  State per account holds the checkpoint, the
-pass being read, the next page expected and pages that arrived early.  Pages
-are read in order; records are taken until the checkpoint visitor or the end
-of a short page, and the first record of a pass becomes the checkpoint for
-the next one (the rules of ``vidpulse.operators.feed``).  A new pass
-finishes the previous one.  Taken records land as one bronze visitor batch
-per pass (partition fetch_id), each micro-batch in its own sub-partition, so
-a replayed micro-batch rewrites only its own files.
+Each micro-batch is one run of ``vidpulse.plans.ingest.ingest_feed_run``, with the
+micro-batch id as the run id.  Pages of one pass may lie in different micro-batches,
+and accounts may interleave; a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from vidpulse.schemas import FEED_PAGES, VISITOR_RECORD
-from vidpulse.streaming.common import read_batches, read_stream, run_until_done, write_batch
-
-# The state functions below run in Python workers, which need not have this
-# package installed; pickling this module by value ships them with the job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TAKEN = "fetch_id bigint, page int, pos int, account_id string, visitor_key string, record string"
-STATE = "state string"
-FINISHED_KEPT = 64
-
-
-def page_rows(pages: DataFrame) -> DataFrame:
-    """One row per record of each page (pos null for an empty page), record as JSON text."""
-    return pages.select(
-        "fetch_id", "account_id", "fetched_at", "page", "per_page",
-        F.size("visitors").alias("page_size"),
-        F.posexplode_outer("visitors").alias("pos", "rec"),
-    ).select(
-        "fetch_id", "account_id", "fetched_at", "page", "per_page", "page_size",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("rec.visitor_key").alias("visitor_key"),
-        F.to_json("rec").alias("record"),
-    )
-
-
-def _new_state() -> dict:
-    return {"cp": None, "has_cp": False, "cur": None, "before": None, "has_before": False,
-            "next": 1, "done": False, "first_seen": False, "early": {}, "finished": []}
-
-
-def _read_page(st: dict, fetch_id: int, account: str, page: int, rows: list, out: list) -> None:
-    """Take records of one page of the current pass, in position order."""
-    per_page, size = rows[0]["per_page"], rows[0]["page_size"]
-    records = sorted((r for r in rows if r["pos"] is not None), key=lambda r: r["pos"])
-    if not st["first_seen"]:
-        st["first_seen"] = True
-        if records:
-            st["cp"], st["has_cp"] = records[0]["visitor_key"], True
-    if st["done"]:
-        return
-    for r in records:
-        if st["before"] is not None and r["visitor_key"] == st["before"]:
-            st["done"] = True
-            return
-        out.append((fetch_id, page, r["pos"], account, r["visitor_key"], r["record"]))
-    if size < per_page:
-        st["done"] = True
-
-
-def _drain(st: dict, account: str, out: list, force: bool = False) -> None:
-    """Read early pages that are now in order; with ``force``, read all of them (pass is over)."""
-    early = st["early"]
-    while early:
-        nxt = str(st["next"])
-        if nxt in early:
-            page = st["next"]
-        elif force:
-            page = min(int(p) for p in early)
-        else:
-            break
-        rows = early.pop(str(page))
-        _read_page(st, st["cur"], account, page, rows, out)
-        st["next"] = page + 1
 
-
-def _start_pass(st: dict, fetch_id: int, account: str, out: list) -> None:
-    if st["cur"] is not None:
-        _drain(st, account, out, force=True)
-        st["finished"] = (st["finished"] + [st["cur"]])[-FINISHED_KEPT:]
-    st.update({"cur": fetch_id, "before": st["cp"], "has_before": st["has_cp"], "next": 1,
-               "done": False, "first_seen": False, "early": {}})
-
-
-def cut_feed(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-account state function: read new pages in pass and page order, emit taken records."""
-    (account,) = key
-    st = json.loads(state.get[0]) if state.exists else _new_state()
-    frames = [pdf for pdf in batches]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf["pos"] = pdf["pos"].astype("object").where(pdf["pos"].notna(), None)
-    out: list = []
-    pass_order = pdf.groupby("fetch_id")["fetched_at"].min().reset_index().sort_values(["fetched_at", "fetch_id"])
-    for fetch_id in pass_order["fetch_id"]:
-        fetch_id = int(fetch_id)
-        if fetch_id in st["finished"]:
-            continue
-        if fetch_id != st["cur"]:
-            _start_pass(st, fetch_id, account, out)
-        rows = pdf[pdf["fetch_id"] == fetch_id]
-        for page, group in rows.groupby("page", sort=True):
-            page = int(page)
-            if page < st["next"] or str(page) in st["early"]:
-                continue
-            recs = [
-                {"pos": None if p is None or p != p else int(p), "visitor_key": k, "record": rec,
-                 "per_page": int(pp), "page_size": int(sz)}
-                for p, k, rec, pp, sz in zip(group["pos"], group["visitor_key"], group["record"],
-                                             group["per_page"], group["page_size"])
-            ]
-            st["early"][str(page)] = recs
-        _drain(st, account, out)
-    state.update((json.dumps(st),))
-    if out:
-        yield pd.DataFrame(out, columns=["fetch_id", "page", "pos", "account_id", "visitor_key", "record"])
-
-
-def taken_stream(pages: DataFrame) -> DataFrame:
-    """Streaming records taken from feed pages, cut per account with carried state."""
-    return page_rows(pages).groupBy("account_id").applyInPandasWithState(
-        cut_feed, TAKEN, STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-LANDED = (
-    "fetch_id bigint, page int, pos int, account_id string, "
-    + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VISITOR_RECORD.fields)
-)
-
-
-def read_landed_feed(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Every record landed by the feed stream (one bronze batch per pass)."""
-    return read_batches(spark, bronze_dir, LANDED)
+from vidpulse.plans.ingest import ingest_feed_run
+from vidpulse.schemas import FEED_PAGES
+from vidpulse.streaming.common import read_stream, run_until_done
 
 
 def run_feed_stream(
-    spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+    spark: SparkSession, landing_dir: str, bronze_dir: str, state_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process all feed pages landed so far, landing taken records per pass."""
-    pages = read_stream(spark, landing_dir, FEED_PAGES, max_files_per_trigger)
+    """Process all feed pages landed so far; ``vidpulse.plans.ingest.committed_feed`` reads the result."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "fetch_id", "page", "pos", "account_id",
-            F.from_json("record", VISITOR_RECORD).alias("r"),
-        ).select("fetch_id", "page", "pos", "account_id", "r.*")
-        write_batch(rows, bronze_dir, batch_id, partition_by=("fetch_id", "batch_id"))
+        ingest_feed_run(spark, batch, bronze_dir, state_dir, batch_id)
 
-    run_until_done(taken_stream(pages), handle, checkpoint_dir, state_partitions=state_partitions)
+    pages = read_stream(spark, landing_dir, FEED_PAGES, max_files_per_trigger)
+    run_until_done(pages, handle, checkpoint_dir, output_mode="append")

@@ -5,7 +5,7 @@ resumable run functions as batch ingest (``vidpulse.plans.ingest``), with
 the micro-batch id as the run id.  Landing and state are written per batch
 id, and a batch id whose state is already committed is skipped, so a
 restarted stream that replays its last micro-batch lands nothing twice.
-Polls may arrive in any order; the pages of a feed pass must arrive together.
+Polls and the pages of a feed pass may arrive in any order and in different runs.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.plans.ingest import (
-    FEED_LANDING,
     committed_snapshots,
     ingest_feed_run,
     ingest_snapshots_run,
+    pass_index,
 )
 from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, FEED_PAGES, POLLS
-from vidpulse.sources.bronze import committed_batch, read_landed
 from vidpulse.streaming.common import read_stream, start, wait_all
 
 
@@ -63,10 +62,9 @@ def landed_counts(spark: SparkSession, bronze_dir: str, state_dir: str) -> DataF
     for entity in (ENTITY_STATS, ENTITY_CURVES):
         rows = committed_snapshots(spark, bronze_dir, f"{state_dir}/{entity}", entity)
         parts.append(rows.agg(F.count(F.lit(1)).alias("landed")).select(F.lit(entity).alias("entity"), "landed"))
-    done = committed_batch(spark, f"{state_dir}/{ENTITY_VISITORS}")
-    feed = read_landed(spark, bronze_dir, FEED_LANDING, ENTITY_VISITORS)
-    feed = feed.where(F.col("batch_id") <= done) if done is not None else feed.limit(0)
-    parts.append(feed.agg(F.count(F.lit(1)).alias("landed")).select(F.lit(ENTITY_VISITORS).alias("entity"), "landed"))
+    passes = pass_index(spark, f"{state_dir}/{ENTITY_VISITORS}")
+    landed = F.coalesce(F.sum("new_records"), F.lit(0)).alias("landed")
+    parts.append(passes.agg(landed).select(F.lit(ENTITY_VISITORS).alias("entity"), "landed"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
