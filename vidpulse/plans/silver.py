@@ -95,16 +95,20 @@ def typed_objects(objects: DataFrame, entity: str) -> DataFrame:
     rows compute it once and split it.
     """
     flagged = classify_objects(objects, entity)
-    obj = F.col("obj")
+    return flagged.select(
+        "object_key", "landed_at", "media_id", "snapshot_ts", "reason", *object_values(F.col("obj"), entity)
+    )
+
+
+def object_values(obj: F.Column, entity: str) -> list:
+    """The typed values of a statistics or curve object."""
     if entity == ENTITY_STATS:
-        values = stat_values(obj)
-    else:
-        values = [
-            J.number(J.field(obj, "engagement")).alias("engagement"),
-            J.whole_number_array(obj, "engagement_data").alias("engagement_data"),
-            J.whole_number_array(obj, "rewatch_data").alias("rewatch_data"),
-        ]
-    return flagged.select("object_key", "landed_at", "media_id", "snapshot_ts", "reason", *values)
+        return stat_values(obj)
+    return [
+        J.number(J.field(obj, "engagement")).alias("engagement"),
+        J.whole_number_array(obj, "engagement_data").alias("engagement_data"),
+        J.whole_number_array(obj, "rewatch_data").alias("rewatch_data"),
+    ]
 
 
 def set_aside(typed: DataFrame, entity: str) -> DataFrame:
