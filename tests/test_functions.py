@@ -48,6 +48,20 @@ def test_has_any_field_counts_null_values_as_present(spark):
     assert got == [True, False, False]
 
 
+def test_equal_numbers_have_one_form(spark):
+    # Bodies made up for the test; each line holds equal ones.
+    same = [
+        ['{"a": 6000}', '{"a": 6e3}', '{"a": 6000.0}', '{"a": 0.6E+4}'], ['{"a": 0.00001}', '{"a": 1e-05}'],
+        ['{"a": [1, 0, 2.5]}', '{"a": [1e0, 0e0, 25e-1]}'], ['{"a": 1e300}', '{"a": 10e299}'], ['{"a": -1e-40}'], ['{"a": 0}', '{"a": 0.0e5}'],
+        ['{"a": "6e3, 1.0]", "b": 7}', '{"b": 7e0, "a": "6e3, 1.0]"}'], ['{"a": "6000, 1]", "b": 7}'], ['{"a": "x\\"1.0E5}", "b": 1e1}'],
+    ]
+    df = spark.createDataFrame([(row, body) for row, bodies in enumerate(same) for body in bodies], "row int, body string")
+    forms = df.select("row", J.canonical_text(J.parse_object(F.col("body"))).alias("form")).distinct().collect()
+    assert sorted(row.row for row in forms) == list(range(len(same)))
+    assert len({row.form for row in forms}) == len(same)
+    assert '{"a":6000}' in {row.form for row in forms}
+
+
 def test_canonical_digest_ignores_key_order_space_and_zero_fractions(spark):
     a = '{"load_count": 6000, "play_rate": 0.5}'
     same = ['{ "play_rate": 0.50,\n  "load_count": 6000.0 }', '{"play_rate":0.5,"load_count":6000}']

@@ -14,7 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from vidpulse.plans import activity, gold, ingest, quality, refresh, reports, silver, timeline, validation
+from vidpulse.plans import (
+    activity, gold, history, ingest, people, quality, refresh, reports, silver, timeline, validation, workflow,
+)
 from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS
 from vidpulse.sources.tables import read_table
 
@@ -26,7 +28,7 @@ def _takes_folder(fn) -> bool:
 # Every job or query that reads the raw tables from a folder, by function name.
 QUERIES = {
     name.removeprefix("query_"): fn
-    for module in (silver, gold, reports, activity, timeline, validation, ingest, refresh, quality)
+    for module in (silver, gold, reports, activity, timeline, validation, ingest, refresh, quality, history, people, workflow)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_") and _takes_folder(fn)
 }

@@ -90,12 +90,37 @@ def array_length(obj: Column, name: str) -> Column:
     return F.when(values.isNotNull(), F.size(values))
 
 
+# Strings, numbers and what lies between them; together they make up a JSON text.
+_TOKENS = r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]+|[^"0-9-]+'
+# How a number that was written with an exponent comes back from the parser.
+_FROM_EXPONENT = r"^-?[0-9].*(\.0$|E)"
+
+
+def _plain_number(text: Column) -> Column:
+    """A number with an exponent or a zero fraction in plain digits; as it is if they would be too many."""
+    small = text.try_cast("double").between(-1, 1)
+    digits = F.when(small, text.try_cast("decimal(38,37)").cast("string")).otherwise(text.try_cast("decimal(38,18)").cast("string"))
+    exact = digits.try_cast("double") == text.try_cast("double")
+    zero = F.when(text.try_cast("double") == 0, F.lit("0"))
+    return F.coalesce(zero, F.when(exact, F.regexp_replace(digits, r"\.?0+$", "")), text)
+
+
+def canonical_text(obj: Column) -> Column:
+    """The object's JSON text with sorted keys, no white space, and one form for equal numbers.
+
+    6000, 6000.0 and 6e3 are all written as 6000, and 1e-05 as 0.00001.
+    """
+    text = F.to_json(obj)
+    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0))
+    plain = F.transform(tokens, lambda token: F.when(token.rlike(_FROM_EXPONENT), _plain_number(token)).otherwise(token))
+    return F.when(text.rlike(r"[0-9](\.0|\.?[0-9]*E-?[0-9]+)[,}\]]"), F.array_join(plain, "")).otherwise(text)
+
+
 def canonical_digest(obj: Column) -> Column:
     """SHA-256 of the object's canonical JSON text.
 
-    The canonical text sorts keys, drops white space and writes each number in
-    its shortest form, so payloads that differ only in key order, spacing or a
-    zero fraction (6000 against 6000.0) get the same digest, while a null field
-    and a missing one do not.  Comparing digests keeps state small.
+    Payloads that differ only in key order, spacing or the way a number is written get
+    the same digest, while a null field and a missing one do not.  Comparing digests
+    keeps state small.
     """
-    return F.sha2(F.to_json(obj), 256)
+    return F.sha2(canonical_text(obj), 256)
