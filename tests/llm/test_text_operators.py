@@ -179,7 +179,7 @@ def test_main_text_of_pages(spark):
 def test_head_ends_without_its_end_tag(start):
     head = "<html><head><meta charset='utf-8'><title>T</title><style>p {}</style>\n"
     closed = main_text.page_blocks(f"{head}</head>{start}Text.")
-    assert main_text.page_blocks(head + start + "Text.") == closed and [text for _, text in closed] == ["Text."]
+    assert main_text.page_blocks(head + start + "Text.") == closed and [block.text for block in closed] == ["Text."]
 
 
 def test_nearest_recall(spark):
