@@ -14,7 +14,6 @@ case; without any labelled row every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -26,12 +25,15 @@ from vidpulse.llm.tables import held_out, read_table, sampled_rows, with_results
 WINDOW = 64
 HIDDEN = 8
 TRAINING_ROWS = 2000
-TRAINING_BYTES = 2048
-"""Bytes of a training document that are learned from; predictions always read whole texts."""
+TRAINING_WINDOWS = 32
+"""Windows of a training document that are learned from, drawn from its whole text; predictions read all."""
 STEPS = 200
 WINDOWS_AT_ONCE = 2048
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def byte_windows(text: bytes) -> np.ndarray:
@@ -156,7 +158,7 @@ class ByteGru:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text, and its probability."""
-        known = [text is not None and LETTER.search(text) is not None for text in texts]
+        known = list(map(has_letter, texts))
         encoded = [text.encode() for text, is_known in zip(texts, known, strict=True) if is_known]
         pooled = iter(self._pooled(encoded))
         languages, scores = [], []
@@ -185,11 +187,12 @@ class ByteGru:
 
 def train_network(sample: Iterable[tuple[str, str]], steps: int = STEPS) -> ByteGru | None:
     """A network trained on pairs of text and language, or None without any."""
-    sample = [(text.encode()[:TRAINING_BYTES], label) for text, label in sample if LETTER.search(text)]
+    sample = [(text.encode(), label) for text, label in sample if has_letter(text)]
     if not sample:
         return None
     languages = sorted({label for _, label in sample})
-    blocks = [byte_windows(text) for text, _ in sample]
+    rng = np.random.default_rng(0)
+    blocks = [rng.permutation(byte_windows(text))[:TRAINING_WINDOWS] for text, _ in sample]
     labels = np.repeat([languages.index(label) for _, label in sample], [len(block) for block in blocks])
     network = ByteGru(languages)
     network.train(np.concatenate(blocks), labels, steps)
