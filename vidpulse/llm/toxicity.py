@@ -274,15 +274,24 @@ def restorer(counts: bytes) -> Restorer:
 
 
 def train_toxicity(labelled: DataFrame, counts: bytes, rows: int = TRAINING_ROWS) -> WordModel | None:
-    """A word model from labelled documents (doc_id, text, toxic), on a sample of about ``rows`` of them."""
+    """A word model from labelled documents (doc_id, text, toxic), on a sample of about ``rows`` of them.
+
+    One task learns from the sample, and only the word beginnings that count come back.
+    """
 
     def start():
         restore = restorer(counts).text
         return lambda texts: [[" ".join(set(restore(text).split())) for text in texts]]
 
+    def fit(words: pa.Table) -> pa.Table:
+        model = train_words(sorted(zip(words["words"].to_pylist(), words["toxic"].to_pylist(), strict=True)))
+        parts = [None, *model.chances]  # the first row holds what a text without any of them gets
+        return pa.table({"part": pa.array(parts, pa.string()), "chance": [model.base, *model.chances.values()]})
+
     sample = sampled_rows(labelled.where("toxic IS NOT NULL"), rows).select("toxic", "text")
     words = with_results(sample, "text", start, "words string").select("words", "toxic")
-    return train_words([(row.words, row.toxic) for row in words.collect()])
+    learned = dict(map(tuple, words.groupBy().applyInArrow(fit, "part string, chance double").collect()))
+    return WordModel(learned, learned.pop(None)) if learned else None
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame):
