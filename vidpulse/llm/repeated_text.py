@@ -30,6 +30,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,7 +134,7 @@ def sorted_run(entries: list[tuple[bytes, int, int]]) -> dict:
     return {
         "shared": np.array(shared, "<u2").tobytes(),
         "sizes": np.array([len(rest) for rest in rests], "<u2").tobytes(),
-        "rests": b"".join(rests),
+        "rests": zstandard.compress(b"".join(rests)),
         "rows": np.array([row for _, row, _ in entries], "<i8").tobytes(),
         "places": np.array([place for _, _, place in entries], "<i4").tobytes(),
     }
@@ -173,10 +174,10 @@ def read_run(run: dict) -> Iterator[tuple[bytes, int, int, int]]:
     """The entries of a run in order: suffix, bytes shared with the one before, row and place."""
     shared, sizes = np.frombuffer(run["shared"], "<u2").tolist(), np.frombuffer(run["sizes"], "<u2").tolist()
     rows, places = np.frombuffer(run["rows"], "<i8").tolist(), np.frombuffer(run["places"], "<i4").tolist()
-    text, start = b"", 0
+    rests, text, start = zstandard.decompress(run["rests"]), b"", 0
     for common, size, row, place in zip(shared, sizes, rows, places, strict=True):
         if size or common < len(text):
-            text = text[:common] + run["rests"][start : start + size]
+            text = text[:common] + rests[start : start + size]
             start += size
         yield text, common, row, place
 
