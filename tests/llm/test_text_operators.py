@@ -1,10 +1,12 @@
 """The text-preparation operators on small tables, against plain versions of what they compute."""
 
 import hashlib
+import io
 import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -206,3 +208,29 @@ def test_empty_tables(spark):
     assert toxicity.score_toxicity(docs, docs.withColumn("toxic", F.lit(1))).isEmpty()
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest.nearest_neighbours(vectors, vectors).isEmpty()
+
+
+def test_large_records_of_other_archives_are_read_in_chunks():
+    # A made-up archive as another program might write it.
+    payload = bytes(range(256)) * 10
+    record = lambda kind, name, body: b"WARC/1.0\r\nWARC-Type:%s\r\nWARC-Record-ID: <urn:uuid:%s>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind, name, len(body), body)
+    rows = list(warc.record_chunks(io.BytesIO(record(b"warcinfo", b"a", b"") + record(b"response", b"b", payload)), 1000))
+    assert [(row[0], row[1], len(row[2]), row[3], row[5], row[6]) for row in rows] == [
+        ("urn:uuid:a", 1, 0, 0, True, "warcinfo"),
+        ("urn:uuid:b", 1, 1000, 1000, False, "response"),
+        ("urn:uuid:b", 2, 1000, 2000, False, "response"),
+        ("urn:uuid:b", 3, 560, 2560, True, "response"),
+    ]
+    assert b"".join(row[2] for row in rows) == payload and rows[-1][4] == hashlib.sha256(payload).hexdigest()
+
+
+def test_equal_vectors_rank_by_vec_id(spark):
+    rng = np.random.default_rng(3)
+    kinds = rng.normal(size=(7, 33))
+    rows = [(number, kinds[number % 7].tolist()) for number in range(300)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 12, share=1.0).collect()
+    score = {(a, b): sum(x * y for x, y in zip(kinds[a], kinds[b], strict=True)) for a in range(7) for b in range(7)}
+    for query in range(0, 300, 50):
+        others = sorted((other for other in range(300) if other != query), key=lambda other: (-round(score[query % 7, other % 7], 9), other))
+        assert [row.vec_id for row in sorted(found, key=lambda row: row.rank) if row.query_id == query] == others[:12]

@@ -37,14 +37,6 @@ def chunk_identifier(chunk: Column) -> Column:
     return F.unhex(F.sha2(chunk.cast("binary"), 256))
 
 
-def distinct_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every different chunk of the corpus once: identifier, chunk, and how often it is used."""
-    chunks = docs.select(F.explode(content_chunks(without_white_space(F.col(text)))).alias("chunk"))
-    return chunks.groupBy(chunk_identifier(F.col("chunk")).alias("identifier"), "chunk").agg(
-        F.count("*").alias("uses")
-    )
-
-
 def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
     """One row per document with the group of equal texts it is in.
 

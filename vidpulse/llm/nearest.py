@@ -73,7 +73,7 @@ def search_block(
     if len(queries) and len(vectors):
         vectors = vectors.sort_values("vec_id")
         ids, points = vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"]).astype(np.float64)
-        middle = halves[0].shape[1]
+        middle, largest = halves[0].shape[1], np.abs(points).max()
         cells = closest(points[:, :middle], halves[0]), closest(points[:, middle:], halves[1])
         sizes = np.zeros((len(halves[0]), len(halves[1])), int)
         np.add.at(sizes, cells, 1)
@@ -88,6 +88,11 @@ def search_block(
             near = np.concatenate([order[starts[number] : starts[number + 1]] for number in numbers])
             near = near[ids[near] != query_id]
             scores = points[near] @ query
+            if len(near) > neighbours:  # all that rounding could bring among the nearest
+                slack = 1e-12 * np.abs(query).sum() * largest
+                near = near[scores >= np.partition(scores, -neighbours)[-neighbours] - slack]
+            # Summed row by row, so that equal vectors get equal scores.
+            scores = (points[near] * query).sum(axis=1)
             best = np.lexsort((ids[near], -scores))[:neighbours]
             rows += zip([query_id] * len(best), ids[near[best]], scores[best], strict=True)
     return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})

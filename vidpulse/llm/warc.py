@@ -1,9 +1,9 @@
 """Web archives (WARC 1.1) written from pages and read back as a table of chunks.
 
-No record is held in memory as a whole by the reader, nor as one piece by the
-archive.  Payloads longer than ``SEGMENT_BYTES`` are written as WARC segments: a
-first record and continuation records that carry the segment's number.  Reading
-gives one row per chunk, with the record's identifier, the chunk's number, its
+No record is held in memory as a whole by the reader, whoever wrote the archive: it
+takes at most ``SEGMENT_BYTES`` at a time.  Payloads longer than that are written as
+WARC segments: a first record and continuation records that carry the segment's
+number.  Reading gives one row per chunk, with the record's identifier, the chunk's number, its
 bytes, and the length and SHA-256 digest of the payload so far, which the last
 chunk has for the whole payload.
 
@@ -35,6 +35,8 @@ SEGMENT_BYTES = 1 << 20
 LEAST_REVISIT = 100
 END = "\r\n\r\n"
 """What ends every record, and the header within it."""
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+"""The standard's name for revisit records of a payload that was archived before."""
 CHUNKS = (
     "record_id string, chunk_no int, data binary, payload_bytes long, payload_digest string, "
     "is_last boolean, record_type string, refers_to string"
@@ -78,6 +80,7 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTE
         header_line("WARC-Date", F.lit("1970-01-01T00:00:00Z")),
         header_line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "")),
         header_line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
+        header_line("WARC-Profile", F.when(is_revisit, SAME_PAYLOAD)),
         header_line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first_id"), F.lit(">"))),
         header_line("WARC-Refers-To-Length", F.when(is_revisit, F.col("size"))),
         header_line("WARC-Segment-Number", F.when(in_parts, F.col("segment"))),
@@ -96,31 +99,39 @@ def record_headers(stream: BinaryIO) -> Iterator[dict[str, str]]:
         if line.strip():
             fields = {}
             while (line := stream.readline().rstrip(b"\r\n")):
-                name, _, value = line.decode().partition(": ")
-                fields[name] = value
+                name, _, value = line.decode(errors="replace").partition(":")
+                fields[name] = value.strip()
             yield fields
 
 
 def identifier(field: str | None) -> str | None:
+    """The page_id that a record identifier stands for, or the identifier itself in archives of others."""
     found = re.match(r"<urn:page:([^:>]*)", field or "")
-    return found[1] if found else None
+    return found[1] if found else field and field.strip("<>")
 
 
-def record_chunks(stream: BinaryIO) -> Iterator[tuple]:
-    """Rows of the chunk table, in the archive's order; at most one segment is in memory."""
+def record_chunks(stream: BinaryIO, chunk_bytes: int = SEGMENT_BYTES) -> Iterator[tuple]:
+    """Rows of the chunk table, in the archive's order; at most ``chunk_bytes`` of content are in memory."""
     for fields in record_headers(stream):
-        kind, number = fields["WARC-Type"], int(fields.get("WARC-Segment-Number", 1))
-        if number == 1:
-            length, digest = 0, hashlib.sha256()
-        data = stream.read(int(fields["Content-Length"]))
-        length += len(data)
-        digest.update(data)
-        if kind == "revisit":
-            size, seen = int(fields["WARC-Refers-To-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha256:")
-            yield identifier(fields["WARC-Record-ID"]), 1, data, size, seen, True, kind, identifier(fields["WARC-Refers-To"])
-        else:
-            is_last = "WARC-Segment-Number" not in fields or "WARC-Segment-Total-Length" in fields
-            yield identifier(fields["WARC-Record-ID"]), number, data, length, digest.hexdigest(), is_last, "response", None
+        if int(fields.get("WARC-Segment-Number", 1)) == 1:
+            kind, number, length, digest = fields["WARC-Type"], 0, 0, hashlib.sha256()
+            record, refers_to = identifier(fields["WARC-Record-ID"]), identifier(fields.get("WARC-Refers-To"))
+        is_end = "WARC-Segment-Number" not in fields or "WARC-Segment-Total-Length" in fields
+        left = int(fields["Content-Length"])
+        while True:
+            data = stream.read(min(left, chunk_bytes))
+            if left and not data:
+                raise EOFError(f"the archive ends within record {record}")
+            left -= len(data)
+            number, length = number + 1, length + len(data)
+            digest.update(data)
+            size, seen = length, digest.hexdigest()
+            if kind == "revisit":  # the payload is that of the record it refers to
+                size = int(fields.get("WARC-Refers-To-Length", length))
+                seen = fields.get("WARC-Payload-Digest", seen).removeprefix("sha256:")
+            yield record, number, data, size, seen, is_end and not left, kind, refers_to
+            if not left:
+                break
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -130,7 +141,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         names = [field.split()[0] for field in CHUNKS.split(", ")]
         for batch in batches:
             for file in batch.column("path").to_pylist():
-                store, place = fs.FileSystem.from_uri(file)
+                store, place = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
                 with store.open_input_stream(place, compression=None) as raw, gzip.open(raw) as stream:
                     rows, held = [], 0
                     for row in record_chunks(stream):
