@@ -13,7 +13,7 @@ from vidpulse.operators.topk import numbered
 from vidpulse.plans import silver
 from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, RAW_TABLES, STAT_FIELDS
 from vidpulse.session import use_utc
-from vidpulse.sources.tables import read_table
+from vidpulse.sources.tables import read_table, table_path
 
 
 def metric_pairs(snapshots: DataFrame) -> DataFrame:
@@ -50,12 +50,16 @@ def curve_alignment_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, base_dir: str, tables: Sequence[str] | None = None) -> DataFrame:
-    """Row count, and each column's type and non-null count, for every raw table."""
+    """Row count, and each column's type and non-null count, for every raw table.
+
+    Types and columns are those of the files themselves, so that a column nobody
+    declared shows up.
+    """
     use_utc(spark)
     names = list(tables or RAW_TABLES)
     out = None
     for name in names:
-        one = profile(read_table(spark, base_dir, name), name)
+        one = profile(spark.read.parquet(table_path(base_dir, name)), name)
         out = one if out is None else out.unionByName(one)
     return out
 

@@ -17,10 +17,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
     Raw tables are read with their declared schema, so a later file with an
     extra or reordered column cannot change what the jobs see, and the scan
-    prunes to the columns a job uses.
+    prunes to the columns a job uses.  A table may be kept in folders by day.
     """
     schema = RAW_TABLES.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    if schema is None:
+        return spark.read.parquet(table_path(base_dir, name))
+    return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*schema.names)

@@ -19,8 +19,9 @@ from vidpulse.functions.tiers import hours_class, play_rate_class
 from vidpulse.operators.curves import inline_curve_totals
 from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import silver
-from vidpulse.schemas import CURVE_MEASURES, ENTITY_STATS, FACT_MEDIA_PERFORMANCE_COLUMNS, OBJECTS, STAT_FIELDS
-from vidpulse.streaming.common import compact, read_batches, read_stream, run_until_done, write_batch
+from vidpulse.plans.refresh import QUARANTINE_SCHEMA
+from vidpulse.schemas import CURVE_MEASURES, ENTITY_CURVES, ENTITY_STATS, FACT_MEDIA_PERFORMANCE_COLUMNS, OBJECTS, STAT_FIELDS
+from vidpulse.streaming.common import compact, read_batches, read_stream, start, wait_all, write_batch
 
 PERFORMANCE_SCHEMA = (
     "media_id string, load_count bigint, play_count bigint, play_rate double, hours_watched double, "
@@ -76,6 +77,11 @@ def read_media_performance(spark: SparkSession, table_dir: str) -> DataFrame:
     return _latest_rows(rows).drop("batch_id")
 
 
+def read_set_aside(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Objects that the stream could not use: entity, object_key, landed_at and reason."""
+    return read_batches(spark, f"{table_dir}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+
+
 def compact_media_table(spark: SparkSession, table_dir: str) -> None:
     """Compact the media KPI log written by ``run_media_stream``; run it between stream runs."""
     compact(spark, f"{table_dir}/performance", PERFORMANCE_SCHEMA, _latest_rows)
@@ -85,11 +91,22 @@ def run_media_stream(
     spark: SparkSession, stats_landing: str, curves_landing: str, table_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> None:
-    """Process every statistics and curve object landed so far into the stored gold media table."""
+    """Process every statistics and curve object landed so far into the stored gold media table.
+
+    Objects that cannot be used are set aside by a second stream over the same
+    landings (see ``read_set_aside``).
+    """
     stats = read_stream(spark, stats_landing, OBJECTS, max_files_per_trigger)
     curves = read_stream(spark, curves_landing, OBJECTS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(performance_rows(batch), f"{table_dir}/performance", batch_id)
 
-    run_until_done(newest_sides(stats, curves), handle, checkpoint_dir, state_partitions=state_partitions)
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{table_dir}/quarantine", batch_id)
+
+    unusable = silver.quarantined(stats, ENTITY_STATS).unionByName(silver.quarantined(curves, ENTITY_CURVES))
+    wait_all([
+        start(newest_sides(stats, curves), handle, checkpoint_dir, state_partitions=state_partitions),
+        start(unusable, set_aside, f"{checkpoint_dir}-quarantine", "append"),
+    ])
