@@ -103,3 +103,5 @@ def test_media_stream_equals_batch(spark, data_dir, work_dir):
     expected = gold.performance_from_raw(spark, folder)
     got = media.read_media_performance(spark, table)
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+    aside = silver.quarantine_all(spark, f"{data_dir}/odd")
+    assert _rows(media.read_set_aside(spark, table), aside.columns) == _rows(aside, aside.columns)
