@@ -1,7 +1,7 @@
 """Physical plans: no Python in batch jobs, aggregates instead of key windows, pruned scans, top-k."""
 
 
-from vidpulse.plans import activity, gold, reports, silver
+from vidpulse.plans import activity, gold, ingest, reports, silver
 from vidpulse.sources.tables import read_table
 
 
@@ -36,3 +36,19 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_top_k_is_a_bounded_sort(spark, data_dir):
     df = reports.top_visitors_by_frequency(spark, f"{data_dir}/sf0.001", "2027-01-01")
     assert "TakeOrderedAndProject" in plan(df)
+
+
+def test_curves_and_payloads_stay_where_they_are_read(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    polls = [read_table(spark, folder, name) for name in ("stat_polls", "curve_polls")]
+    for df in (gold.performance_from_raw(spark, folder), ingest.performance_from_polls(*polls)):
+        tree = df._jdf.queryExecution().executedPlan()
+        stack, moved = [tree], []
+        while stack:
+            node = stack.pop()
+            if node.nodeName() == "AdaptiveSparkPlan":
+                stack.append(node.initialPlan())
+            if node.nodeName() == "Exchange":
+                moved.append(node.schema().simpleString())
+            stack += [node.children().apply(i) for i in range(node.children().size())]
+        assert moved and not any("array<" in schema or "payload" in schema or "body" in schema for schema in moved)

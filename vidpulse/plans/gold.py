@@ -70,8 +70,7 @@ def audience_insights(fact_visitors: DataFrame, as_of: Column) -> DataFrame:
 def performance_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """fact_media_performance computed straight from the raw object tables (not stored)."""
     stats = silver.fact_media(read_table(spark, base_dir, "stat_files"))
-    curves = silver.newest_curves(read_table(spark, base_dir, "curve_files"))
-    return media_performance_from_curves(stats, curves)
+    return with_curve_totals(stats, silver.newest_curve_totals(read_table(spark, base_dir, "curve_files")))
 
 
 def audience_from_raw(spark: SparkSession, base_dir: str, as_of=None, ingested_at=None) -> DataFrame:

@@ -18,10 +18,11 @@ from vidpulse.functions import json_values as J
 from vidpulse.functions.json_values import canonical_digest, parse_object
 from vidpulse.functions.times import parse_iso_utc
 from vidpulse.operators.changes import mark_changes
+from vidpulse.operators.curves import inline_curve_totals
 from vidpulse.operators.feed import cut_pages, newest_heads, pass_heads, with_checkpoints
 from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import gold, silver
-from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, FEED_PAGES, VISITOR_RECORD
+from vidpulse.schemas import CURVE_MEASURES, ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS, FEED_PAGES, VISITOR_RECORD
 from vidpulse.session import new_work_dir, use_utc
 from vidpulse.sources.bronze import (
     SNAPSHOT_LANDING,
@@ -280,21 +281,28 @@ def poll_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.unionByName(curves)
 
 
+def newest_values(usable: DataFrame) -> DataFrame:
+    """media_id, snapshot_ts and the struct ``values`` of each media's last changed poll."""
+    changed = poll_decisions(usable).where("kept")
+    rows = changed.select("media_id", F.col("polled_at").alias("snapshot_ts"), "poll_id", "values")
+    return latest_per_key(rows, ["media_id"], ["snapshot_ts", "poll_id"]).drop("poll_id")
+
+
 def performance_from_polls(stat_polls: DataFrame, curve_polls: DataFrame) -> DataFrame:
-    """Gold-style media KPIs from each media's last changed statistics and curve polls."""
-    def newest(changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes.drop("digest"), ["media_id"], ["snapshot_ts", "poll_id"])
+    """Gold-style media KPIs from each media's last changed statistics and curve polls.
 
-    stats = newest(changed_polls(stat_polls)).select(
-        *silver.stat_values(parse_object(F.col("payload"))), "media_id", "snapshot_ts"
-    )
-    curve = newest(changed_polls(curve_polls)).withColumn("obj", parse_object(F.col("payload")))
-    arrays = curve.select(
-        "media_id",
-        J.whole_number_array(F.col("obj"), "engagement_data").alias("engagement_data"),
-        J.whole_number_array(F.col("obj"), "rewatch_data").alias("rewatch_data"),
+    Payloads are reduced to the values needed before polls are compared, so they never
+    move between executors.
+    """
+    poll = ["poll_id", "media_id", "polled_at", "digest"]
+    obj = parse_object(F.col("payload"))
+    stats = usable_polls(stat_polls).select(*poll, F.struct(*silver.stat_values(obj)).alias("values"))
+    arrays = usable_polls(curve_polls).select(
+        *poll, *[J.whole_number_array(obj, name).alias(name) for name in ("engagement_data", "rewatch_data")]
     )
-    return gold.media_performance_from_curves(stats, arrays)
+    curves = arrays.select(*poll, inline_curve_totals(F.col("engagement_data"), F.col("rewatch_data")).alias("values"))
+    totals = newest_values(curves).select("media_id", *[F.col(f"values.{name}").alias(name) for name in CURVE_MEASURES])
+    return gold.with_curve_totals(newest_values(stats).select("media_id", "snapshot_ts", "values.*"), totals)
 
 
 def media_performance_from_polls(spark: SparkSession, base_dir: str) -> DataFrame:

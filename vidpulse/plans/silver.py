@@ -186,15 +186,31 @@ def fact_media_engagement(curve_objects: DataFrame, typed: DataFrame | None = No
     return rows.select(*FACT_MEDIA_ENGAGEMENT_COLUMNS)
 
 
-def snapshot_curve_totals(curve_objects: DataFrame) -> DataFrame:
-    """Totals of every valid curve object with at least one position, computed on each curve's row."""
+def snapshot_measures(curve_objects: DataFrame) -> DataFrame:
+    """object_key, media_id, snapshot_ts of every valid curve object, with its totals as the struct ``measures``.
+
+    They are computed on each curve's row, and null where it has no positions.
+    """
     measures = inline_curve_totals(F.col("engagement_data"), F.col("rewatch_data"))
-    snaps = curve_snapshots(curve_objects).select("object_key", "media_id", "snapshot_ts", measures.alias("_m"))
-    return snaps.where(F.col("_m").isNotNull()).select(
-        "object_key", "media_id", "snapshot_ts", *[F.col(f"_m.{c}").alias(c) for c in CURVE_MEASURES]
+    return curve_snapshots(curve_objects).select("object_key", "media_id", "snapshot_ts", measures.alias("measures"))
+
+
+def snapshot_curve_totals(curve_objects: DataFrame) -> DataFrame:
+    """Totals of every valid curve object with at least one position."""
+    return snapshot_measures(curve_objects).where(F.col("measures").isNotNull()).select(
+        "object_key", "media_id", "snapshot_ts", *[F.col(f"measures.{c}").alias(c) for c in CURVE_MEASURES]
     )
 
 
+def newest_curve_totals(curve_objects: DataFrame) -> DataFrame:
+    """media_id and the totals of its newest valid curve; four nulls where that has no positions.
+
+    Curves are totalled before the newest is chosen, so that arrays never move between executors.
+    """
+    newest = latest_per_key(snapshot_measures(curve_objects), ["media_id"], ["snapshot_ts", "object_key"])
+    return newest.select("media_id", *[F.col(f"measures.{c}").alias(c) for c in CURVE_MEASURES])
+
+
 # ---------------------------------------------------------------- visitors
 
 def flat_visitor_columns() -> list:
@@ -297,33 +313,22 @@ def query_flatten_visitor_records(spark: SparkSession, base_dir: str) -> DataFra
 def build_fact_media(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Silver fact_media: set invalid objects aside, keep the newest valid snapshot per media.
 
-    Objects are parsed once; the typed result feeds both the quarantine
-    table and the fact table, and is released afterwards.
+    The two tables are written by a scan each, so that no parsed objects need to be held.
     """
     use_utc(spark)
     out_dir = out_dir or new_work_dir(spark, "warehouse")
     objects = read_table(spark, base_dir, "stat_files")
-    typed = typed_objects(objects, ENTITY_STATS).persist()
-    try:
-        overwrite_parquet(set_aside(typed, ENTITY_STATS), f"{out_dir}/quarantine/media")
-        return overwrite_parquet(fact_media(objects, typed), f"{out_dir}/silver/fact_media")
-    finally:
-        typed.unpersist()
+    overwrite_parquet(quarantined(objects, ENTITY_STATS), f"{out_dir}/quarantine/media")
+    return overwrite_parquet(fact_media(objects), f"{out_dir}/silver/fact_media")
 
 
 def build_fact_media_engagement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Silver fact_media_engagement: newest valid curve per media, one row per position."""
+    """Silver fact_media_engagement: newest valid curve per media, one row per position; invalid objects are set aside."""
     use_utc(spark)
     out_dir = out_dir or new_work_dir(spark, "warehouse")
     objects = read_table(spark, base_dir, "curve_files")
-    typed = typed_objects(objects, ENTITY_CURVES).persist()
-    try:
-        overwrite_parquet(set_aside(typed, ENTITY_CURVES), f"{out_dir}/quarantine/media_engagement")
-        return overwrite_parquet(
-            fact_media_engagement(objects, typed), f"{out_dir}/silver/fact_media_engagement"
-        )
-    finally:
-        typed.unpersist()
+    overwrite_parquet(quarantined(objects, ENTITY_CURVES), f"{out_dir}/quarantine/media_engagement")
+    return overwrite_parquet(fact_media_engagement(objects), f"{out_dir}/silver/fact_media_engagement")
 
 
 def build_fact_visitors(
