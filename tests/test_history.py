@@ -55,3 +55,26 @@ def test_migration_matches_the_audience_at_each_close(spark, records):
         before = now
     found = {tuple(row)[:3]: row.visitors for row in history.segment_migration(records).collect()}
     assert found == dict(expected)
+
+
+def exchanged(df):
+    """Columns of each exchange in a plan; one that serves several branches counts once."""
+    stack, found = [df._jdf.queryExecution().executedPlan()], []
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().simpleString())
+        stack += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_whole_records_move_once_for_each_stored_table(spark, data_dir, work_dir):
+    flat = silver.flatten_visitors(read_table(spark, f"{data_dir}/sf0.001", "visitor_records"))
+    history.current_steps(flat).write.parquet(f"{work_dir}/steps")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse then shows before the plan runs
+    try:
+        for table in (history.current_steps(flat), history.periods(spark.read.parquet(f"{work_dir}/steps"))):
+            assert sum("email" in columns for columns in exchanged(table)) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

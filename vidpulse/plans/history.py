@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions.tiers import rf_segment
-from vidpulse.operators.changes import with_previous
 from vidpulse.operators.latest import latest_per_key
 from vidpulse.plans import silver
 from vidpulse.schemas import VISITOR_COLUMNS
 from vidpulse.session import new_work_dir, use_utc
+from vidpulse.sources.bronze import JSON_TIMESTAMP_FORMAT
 from vidpulse.sources.tables import read_table
 from vidpulse.sources.versioned import newest_version, read_current, write_next
 
@@ -26,33 +26,41 @@ def month_number(time: Column) -> Column:
 def current_steps(flat: DataFrame) -> DataFrame:
     """The records that became their visitor's current one when they landed, in the columns of ``flat``.
 
-    Records landing together act together.  A visitor's best record so far is carried
-    from month to month, so the rows of a busy visitor are compared in as many tasks as
-    it has months.  The steps are all that later records need to be compared with:
-    steps of steps and new records are the steps of everything.
+    ``opens`` tells whether a step changed any value.  Records landing together act together.
+    A visitor's best record so far is carried from month to month, so the rows of a busy
+    visitor are compared in as many tasks as it has months.  Whole records move once, to
+    their visitor and month; of the best one only its rank and a digest of its values are
+    carried.  The steps are all that later records need to be compared with: steps of
+    steps and new records are the steps of everything.
     """
     order = silver.visitor_preference(flat)
-    together = latest_per_key(flat, ["visitor_key", "landed_at"], [name for name in order if name != "landed_at"])
-    ranked = together.withColumn("rank", F.struct(*order)).withColumn("month", month_number(F.col("landed_at")))
-    months = ranked.groupBy("visitor_key", "month").agg(F.max("rank").alias("best"))
+    month = ["visitor_key", "month"]
+    dated = flat.withColumn("month", month_number(F.col("landed_at")))
+    dealt = dated.where("visitor_key IS NOT NULL AND month IS NOT NULL").repartition(*month)
+    together = latest_per_key(dealt, [*month, "landed_at"], [name for name in order if name != "landed_at"])
+    values = F.to_json(F.struct(*VALUES), {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+    # Landings differ in time, so no later column is needed to rank them.
+    rank = F.struct("last_active_at", "last_event_key", "landed_at", F.unhex(F.sha2(values, 256)).alias("digest"))
+    ranked = together.withColumn("rank", rank)
+    months = ranked.groupBy(*month).agg(F.max("rank").alias("best"))
     before = Window.partitionBy("visitor_key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    carried = months.select("visitor_key", "month", F.max("best").over(before).alias("carried"))
-    within = Window.partitionBy("visitor_key", "month").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    compared = ranked.withColumn("so_far", F.max("rank").over(within)).join(carried, ["visitor_key", "month"])
+    carried = months.select(*month, F.max("best").over(before).alias("carried"))
+    within = Window.partitionBy(*month).orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    compared = ranked.withColumn("so_far", F.max("rank").over(within)).join(carried, month)
     best = F.greatest("so_far", "carried")
-    return compared.where(best.isNull() | (F.col("rank") > best)).select(*flat.columns)
+    steps = compared.where(best.isNull() | (F.col("rank") > best))
+    return steps.select(*flat.columns, (best.isNull() | (F.col("rank.digest") != best["digest"])).alias("opens"))
 
 
 def periods(steps: DataFrame) -> DataFrame:
     """One row per unbroken period in which a visitor's current values stay the same."""
-    values = steps.select("visitor_key", "landed_at", F.struct(*VALUES).alias("values"))
-    seen = with_previous(values, "visitor_key", ["landed_at"], ["values"], month_number(F.col("landed_at")))
-    changed = seen.where(~F.col("values").eqNullSafe(F.col("prev_values"))).select("visitor_key", "landed_at", "values")
-    backwards = changed.withColumn("back", -F.unix_micros("landed_at"))
-    followed = with_previous(backwards, "visitor_key", ["back"], ["landed_at"], -month_number(F.col("landed_at")))
-    return followed.select(
-        "visitor_key", F.col("landed_at").alias("valid_from"), F.col("prev_landed_at").alias("valid_to"), "values.*"
-    ).select(*HISTORY_COLUMNS)
+    month = ["visitor_key", "month"]
+    opening = steps.where("opens").withColumn("month", month_number(F.col("landed_at")))
+    months = opening.groupBy(*month).agg(F.min("landed_at").alias("first_at"))
+    by_month, within = Window.partitionBy("visitor_key").orderBy("month"), Window.partitionBy(*month).orderBy("landed_at")
+    followed = months.select(*month, F.lead("first_at").over(by_month).alias("next_at"))
+    spans = opening.withColumn("replaced_at", F.lead("landed_at").over(within)).join(followed, month)
+    return spans.withColumn("valid_from", F.col("landed_at")).withColumn("valid_to", F.coalesce("replaced_at", "next_at")).select(*HISTORY_COLUMNS)
 
 
 def add_to_history(spark: SparkSession, records: DataFrame, table_dir: str) -> DataFrame:
@@ -67,7 +75,7 @@ def add_to_history(spark: SparkSession, records: DataFrame, table_dir: str) -> D
     stored = read_current(spark, f"{table_dir}/steps", schema)
     version = (newest_version(spark, f"{table_dir}/steps") or 0) + 1
     write_next(current_steps(stored.unionByName(flat)), f"{table_dir}/steps", version)
-    history = periods(read_current(spark, f"{table_dir}/steps", schema))
+    history = periods(read_current(spark, f"{table_dir}/steps", f"{schema}, opens boolean"))
     write_next(history, f"{table_dir}/history", version)
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in history.schema.fields)
     return read_current(spark, f"{table_dir}/history", columns)
