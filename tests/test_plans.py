@@ -52,3 +52,7 @@ def test_curves_and_payloads_stay_where_they_are_read(spark, data_dir):
                 moved.append(node.schema().simpleString())
             stack += [node.children().apply(i) for i in range(node.children().size())]
         assert moved and not any("array<" in schema or "payload" in schema or "body" in schema for schema in moved)
+
+
+def test_repeated_visitors_are_counted_without_copies_of_rows(spark, data_dir):
+    assert "Expand" not in plan(activity.visitor_record_conflicts(spark, f"{data_dir}/sf0.001"))

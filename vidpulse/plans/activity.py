@@ -69,18 +69,28 @@ def approx_frequency_quantiles(spark: SparkSession, base_dir: str, as_of=None) -
 
 
 def visitor_record_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visitors landed more than once: records, distinct versions, batches, first and last landing."""
+    """Visitors landed more than once: records, distinct versions, batches, first and last landing.
+
+    Versions are told apart by a digest of all their values, and versions and batches are
+    counted by an aggregate each, so that a task holds neither whole records nor copies of rows.
+    """
     use_utc(spark)
     records = _records(spark, base_dir)
-    version_cols = [c for c in records.columns if c not in ("batch_key", "landed_at")]
-    per_visitor = records.groupBy("visitor_key").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(F.struct(*version_cols)).alias("versions"),
-        F.count_distinct("batch_key").alias("batches"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
+    version = F.unhex(F.sha2(F.to_json(F.struct(*[c for c in records.columns if c not in ("batch_key", "landed_at")])), 256))
+    versions = records.groupBy("visitor_key", version.alias("version")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at")
+    )
+    per_visitor = versions.groupBy("visitor_key").agg(
+        F.sum("records").alias("records"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("first_at").alias("first_landed_at"),
+        F.max("last_at").alias("last_landed_at"),
+    )
+    batches = records.groupBy("visitor_key").agg(F.count_distinct("batch_key").alias("batches"))
+    repeated = per_visitor.where(F.col("records") > 1).withColumnRenamed("visitor_key", "key")
+    return repeated.join(batches, F.col("key").eqNullSafe(F.col("visitor_key"))).select(
+        "visitor_key", "records", "versions", "batches", "first_landed_at", "last_landed_at"
     )
-    return per_visitor.where(F.col("records") > 1)
 
 
 def visitor_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
