@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vidpulse.plans import gold, history, reports, silver
+from vidpulse.schemas import VISITOR_ROWS
 from vidpulse.sources.tables import read_table
 
 COLUMNS = ["visitor_key", *history.VALUES]
@@ -57,24 +58,27 @@ def test_migration_matches_the_audience_at_each_close(spark, records):
     assert found == dict(expected)
 
 
-def exchanged(df):
+def exchanged(spark, df):
     """Columns of each exchange in a plan; one that serves several branches counts once."""
-    stack, found = [df._jdf.queryExecution().executedPlan()], []
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse then shows before the plan runs
+    try:
+        stack, found = [df._jdf.queryExecution().executedPlan()], []
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     while stack:
         node = stack.pop()
-        if node.nodeName() == "Exchange":
+        if node.nodeName() in ("Exchange", "BroadcastExchange"):
             found.append(node.schema().simpleString())
         stack += [node.children().apply(i) for i in range(node.children().size())]
     return found
 
 
-def test_whole_records_move_once_for_each_stored_table(spark, data_dir, work_dir):
-    flat = silver.flatten_visitors(read_table(spark, f"{data_dir}/sf0.001", "visitor_records"))
+def test_whole_records_move_once_for_each_stored_table(spark, work_dir):
+    landed = dt.datetime(2026, 5, 1)
+    row = ("b1", landed, "v1", "2026-04-01T00:00:00Z", "2026-04-30T00:00:00Z", "e1", 1, 1, None, None, None)
+    spark.createDataFrame([row], VISITOR_ROWS).write.parquet(f"{work_dir}/visitor_records.parquet")
+    flat = silver.flatten_visitors(read_table(spark, work_dir, "visitor_records"))
     history.current_steps(flat).write.parquet(f"{work_dir}/steps")
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse then shows before the plan runs
-    try:
-        for table in (history.current_steps(flat), history.periods(spark.read.parquet(f"{work_dir}/steps"))):
-            assert sum("email" in columns for columns in exchanged(table)) == 1
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    for table in (history.current_steps(flat), history.periods(spark.read.parquet(f"{work_dir}/steps"))):
+        assert sum("email" in columns for columns in exchanged(spark, table)) == 1

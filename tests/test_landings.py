@@ -1,5 +1,6 @@
 """Compacted landings give the same tables, and withdrawn ones leave no trace."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from vidpulse.plans import landings, recovery, refresh
 from vidpulse.plans.ingest import ingest_feed_run, pass_index
 from vidpulse.sources.tables import read_table
 from tests.test_feed import _pages_df, _pass
+from tests.test_history import exchanged
 
 FACTS = [f"silver/{name}" for name in refresh.SILVER_TABLES] + [f"gold/{name}" for name in refresh.GOLD_TABLES]
 
@@ -86,3 +88,14 @@ def test_recovery_lands_who_ingest_passes_over(spark, work_dir):
     # A later pass takes a recovered visitor: it counts as ingested from then on.
     ingest_feed_run(spark, _pages_df(spark, _pass(5, 5, [["late", "d"]])), *folders, 2)
     assert found() == wanted | {("acct", "late"): ("ingest", 5)}
+
+
+def test_changed_gold_rows_are_found_without_moving_them(spark):
+    schema = "visitor_key string, last_active_at timestamp, frequency long, email string, ingested_at timestamp"
+    day = dt.datetime(2026, 5, 1)
+    before = spark.createDataFrame([("v1", day, 3, None, day), ("v2", day, 3, "a@example.com", day), ("v3", day, 3, None, day)], schema)
+    after = spark.createDataFrame([("v1", day, 3, None, None), ("v2", day, 3, None, day)], schema)
+    changes = landings.gold_changes(before, after, "fact_audience_insights")
+    assert {(row.entity_key, row.change) for row in changes.collect()} == {("v2", "reverted"), ("v3", "removed")}
+    moved = exchanged(spark, landings.gold_changes(before, after, "fact_audience_insights"))
+    assert moved and not any("email" in columns for columns in moved)

@@ -11,6 +11,7 @@ from vidpulse.plans import gold, silver
 from vidpulse.plans.refresh import refresh_all_layers
 from vidpulse.schemas import ENTITY_CURVES, ENTITY_STATS, ENTITY_VISITORS
 from vidpulse.session import as_of_date, new_work_dir, use_utc
+from vidpulse.sources.bronze import JSON_TIMESTAMP_FORMAT
 from vidpulse.sources.sinks import overwrite_parquet, read_or_empty, write_partitions
 from vidpulse.sources.tables import read_table, table_path
 
@@ -84,9 +85,13 @@ def _media_id(entity: str) -> Column:
 
 
 def gold_changes(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
-    """Rows of a gold table that are gone or differ in anything but ingested_at."""
+    """Rows of a gold table that are gone or differ in anything but ingested_at.
+
+    Rows are compared by a digest of their values, so that whole rows don't move.
+    """
     key, updated, activity = GOLD_KEYS[table]
-    compared = F.struct(*[name for name in before.columns if name != "ingested_at"])
+    values = F.to_json(F.struct(*[name for name in before.columns if name != "ingested_at"]), {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+    compared = F.struct(F.unhex(F.sha2(values, 256)).alias("digest"), updated, activity)
     old, new = before.select(key, compared.alias("old")), after.select(key, compared.alias("new"))
     return old.join(new, key, "left").where(~F.col("old").eqNullSafe(F.col("new"))).select(
         F.lit(table).alias("table_name"), F.col(key).alias("entity_key"),
