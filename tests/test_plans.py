@@ -2,6 +2,7 @@
 
 
 from vidpulse.plans import activity, gold, ingest, reports, silver
+from vidpulse.schemas import POLLS, VISITOR_ROWS
 from vidpulse.sources.tables import read_table
 
 
@@ -54,5 +55,12 @@ def test_curves_and_payloads_stay_where_they_are_read(spark, data_dir):
         assert moved and not any("array<" in schema or "payload" in schema or "body" in schema for schema in moved)
 
 
-def test_repeated_visitors_are_counted_without_copies_of_rows(spark, data_dir):
-    assert "Expand" not in plan(activity.visitor_record_conflicts(spark, f"{data_dir}/sf0.001"))
+def test_repeated_visitors_are_counted_without_copies_of_rows(spark, work_dir):
+    spark.createDataFrame([], VISITOR_ROWS).write.parquet(f"{work_dir}/visitor_records.parquet")
+    assert "Expand" not in plan(activity.visitor_record_conflicts(spark, work_dir))
+
+
+def test_digests_are_worked_out_for_usable_polls_only(spark, work_dir):
+    spark.createDataFrame([], POLLS).write.parquet(f"{work_dir}/stat_polls.parquet")
+    text = plan(ingest.usable_polls(read_table(spark, work_dir, "stat_polls")))
+    assert "sha2" in text and not any("sha2" in line for line in text.split("\n") if "Filter" in line)

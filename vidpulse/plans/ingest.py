@@ -45,9 +45,8 @@ def usable_polls(polls: DataFrame) -> DataFrame:
     """Successful polls (HTTP 200) whose payload is a JSON object, with its canonical ``digest``."""
     obj = parse_object(F.col("payload"))
     return (
-        polls.where(F.col("http_status") == 200)
+        polls.where((F.col("http_status") == 200) & obj.isNotNull())
         .select("poll_id", "media_id", "polled_at", "payload", canonical_digest(obj).alias("digest"))
-        .where(F.col("digest").isNotNull())
     )
 
 
@@ -70,22 +69,25 @@ def poll_decisions(usable: DataFrame, log: DataFrame | None = None) -> DataFrame
     ``log`` holds the decisions of earlier runs.  A poll is compared with the
     one before it in time, so a new poll, however late, decides on itself and
     on the poll after it.  Of the log only polls from the last one before a
-    media's new polls onwards take part.  Polls already in the log are skipped.
+    media's incoming polls onwards take part, and only their payloads are moved.
+    Polls already in the log are skipped.  With a log, ``usable`` is read
+    twice, so callers persist it.
     """
     rows = usable.withColumn("before", F.lit(None).cast("boolean")).withColumn("settled", F.lit(False))
     if log is not None:
         poll = ["media_id", "polled_at", "poll_id", "digest"]
-        known = log.groupBy(*poll).agg(
+        since = usable.groupBy(F.col("media_id").alias("incoming")).agg(F.min("polled_at").alias("first_at"))
+        of_media = F.col("media_id").eqNullSafe(F.col("incoming"))
+        earlier = log.select("media_id", "polled_at").join(F.broadcast(since), of_media).where("polled_at < first_at")
+        anchors = earlier.groupBy("incoming").agg(F.max("polled_at").alias("anchor_at"))
+        reach = since.alias("s").join(anchors.alias("a"), F.expr("s.incoming <=> a.incoming"), "left").select("s.*", "anchor_at")
+        near = log.join(F.broadcast(reach), of_media).where("anchor_at IS NULL OR polled_at >= anchor_at")
+        known = near.groupBy(*poll, "first_at").agg(
             F.max_by(F.struct("payload", F.col("kept").alias("before")), F.struct("batch_id", "kept")).alias("newest")
-        ).select(*poll, "newest.*")
+        ).select(*poll, "newest.*", (F.col("polled_at") < F.col("first_at")).alias("settled"))
         seen = known.select(*[F.col(name).alias(f"seen_{name}") for name in poll])
         same = [F.col(name).eqNullSafe(F.col(f"seen_{name}")) for name in poll]
-        rows = rows.join(seen, same, "left_anti")
-        since = rows.groupBy("media_id").agg(F.min("polled_at").alias("first_at"))
-        near = known.join(since, "media_id").withColumn("settled", F.col("polled_at") < F.col("first_at"))
-        anchors = near.where("settled").groupBy("media_id").agg(F.max("polled_at").alias("anchor_at"))
-        near = near.join(anchors, "media_id", "left").where("anchor_at IS NULL OR polled_at >= anchor_at")
-        rows = rows.unionByName(near.select(*rows.columns))
+        rows = rows.join(seen, same, "left_anti").unionByName(known.select(*rows.columns))
     marked = mark_changes(
         rows, "media_id", ["polled_at", "poll_id"], "digest", F.date_trunc("day", F.col("polled_at"))
     )
@@ -110,7 +112,8 @@ def ingest_snapshots_run(
     use_utc(spark)
     done, log = read_state_log(spark, state_dir, SNAPSHOT_STATE)
     if done is None or batch_id > done:
-        decisions = poll_decisions(usable_polls(polls), log).persist()
+        usable = usable_polls(polls).persist()
+        decisions = poll_decisions(usable, log).persist()
         try:
             changes = decisions.where("kept OR before").select(
                 "poll_id", "media_id", F.col("polled_at").alias("snapshot_ts"), "payload", "digest", "kept",
@@ -120,6 +123,7 @@ def ingest_snapshots_run(
             write_state(decisions.drop("before"), state_dir, batch_id)
         finally:
             decisions.unpersist()
+            usable.unpersist()
     landed = read_landed(spark, bronze_dir, SNAPSHOT_LANDING, entity)
     return landed.where((F.col("batch_id") == batch_id) & F.col("kept"))
 

@@ -51,7 +51,10 @@ def run_change_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log = read_batches(spark, f"{table_dir}/decisions", SNAPSHOT_STATE)
-        decided = poll_decisions(usable_polls(batch), log).drop("before")
-        write_batch(decided, f"{table_dir}/decisions", batch_id)
+        usable = usable_polls(batch).persist()
+        try:
+            write_batch(poll_decisions(usable, log).drop("before"), f"{table_dir}/decisions", batch_id)
+        finally:
+            usable.unpersist()
 
     run_until_done(polls, handle, checkpoint_dir, output_mode="append")
