@@ -1,7 +1,8 @@
 """A corpus pipeline: from raw documents to deduplicated, mixed and tokenised training text.
 
 ``run`` applies the stages in order.  Each takes all documents that the one before
-kept; all but the last return the columns of the table documents.
+kept, as a table read from Parquet files; all but the last return the columns of the
+table documents.
 """
 
 from __future__ import annotations
@@ -21,17 +22,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_dedup.drop_copies(docs)
+    return exact_dedup.drop_copies(docs, stored=True)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each component of near duplicates."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(docs, stored=True)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mix_documents(docs)
+    return mixing.mix_documents(docs, stored=True)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -74,9 +74,12 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
     )
 
 
-def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row left of every group of equal texts; columns stay as they are."""
-    rows, row = numbered(docs, "dedup-input")
+def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", stored: bool = False) -> DataFrame:
+    """``docs`` with one row left of every group of equal texts; columns stay as they are.
+
+    Files as they were read (``stored``) are not copied first.
+    """
+    rows, row = numbered(docs, "dedup-input", stored)
     groups = copy_groups(rows, doc_id, text, row)
     dropped = groups.where(~F.col("kept")).select(F.col("row_number").alias(row))
     return rows.join(dropped, row, "left_anti").select(*docs.columns)

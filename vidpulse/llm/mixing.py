@@ -166,10 +166,13 @@ def document_copies(
 
 
 def mix_documents(
-    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), total: float | None = None, seed: int = 0
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), total: float | None = None, seed: int = 0, stored: bool = False
 ) -> DataFrame:
-    """The mix: rows of ``docs`` (with doc_id, text and source), each as often as it is taken."""
-    rows, row = numbered(docs, "mix-input")
+    """The mix: rows of ``docs`` (with doc_id, text and source), each as often as it is taken.
+
+    Files as they were read (``stored``) are not copied first.
+    """
+    rows, row = numbered(docs, "mix-input", stored)
     sized = rows.select(F.col(row).alias("row_number"), "doc_id", "source", word_count(F.col("text")).alias("size"))
     copies = document_copies(sized, weights, total, seed).where("copies > 0")
     repeats = copies.select(F.col("row_number").alias(row), F.explode(F.expr("sequence(1, copies)")).alias("copy"))

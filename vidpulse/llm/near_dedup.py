@@ -263,9 +263,12 @@ def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` (with a column text) with one row left of every component; columns stay as they are."""
-    rows, row = numbered(docs, "near-input")
+def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, stored: bool = False) -> DataFrame:
+    """``docs`` (with a column text) with one row left of every component; columns stay as they are.
+
+    Files as they were read (``stored``) are not copied first.
+    """
+    rows, row = numbered(docs, "near-input", stored)
     found = near_copies(rows.select(F.col(row).alias("doc_id"), "text"), width)
     dropped = found.where("NOT kept").select(F.col("doc_id").alias(row))
     return rows.join(dropped, row, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

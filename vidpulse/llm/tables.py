@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,14 +45,24 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """``df`` staged with a column that numbers its rows, and that column's name.
+def numbered(df: DataFrame, name: str, stored: bool = False) -> tuple[DataFrame, str]:
+    """``df`` with a column that numbers its rows, and that column's name.
 
-    The numbers are stored, so they stay the same however often the table is
-    read, and tell apart rows that are equal in every column.
+    The numbers stay the same however often the table is read, and tell apart rows
+    that are equal in every column.  For that, ``df`` is staged with its numbers.
+    If it is ``stored``, which means Parquet files as they were read, perhaps with
+    fewer columns, a row's file and place in it make its number, and nothing is copied.
     """
     row = unused_name(df, "row_number")
-    return staged(df.withColumn(row, F.monotonically_increasing_id()), name), row
+    if not stored:
+        return staged(df.withColumn(row, F.monotonically_increasing_id()), name), row
+    path, file = unused_name(df, "file_path"), unused_name(df, "file_number")
+    place = df.metadataColumn("_metadata")
+    paths = df.select(place["file_path"].alias(path), place["file_size"].alias("size")).distinct()
+    order = Window.orderBy(F.desc("size"), path)  # large files first, as Spark reads them
+    files = staged(paths.select(path, F.row_number().over(order).cast("long").alias(file)), name)
+    placed = df.withColumns({path: place["file_path"], row: place["row_index"]}).join(F.broadcast(files), path)
+    return placed.withColumn(row, F.shiftleft(file, 40) + F.col(row)).drop(path, file), row
 
 
 def with_results(
