@@ -6,7 +6,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from vidpulse.llm import tables
+from vidpulse.llm import repeated_text, tables
 from vidpulse.session import shared_dir
 
 
@@ -45,8 +45,9 @@ def stored_bytes(folder):
         (corpus_pipeline.without_copies, 60),
         (corpus_pipeline.without_near_copies, 60),
         (corpus_pipeline.mixed_sources, 61),
+        (lambda spark, docs, base_dir: repeated_text.document_repeats(spark, base_dir), 61),
     ],
-    ids=["exact copies", "near copies", "mix"],
+    ids=["exact copies", "near copies", "mix", "repeated text"],
 )
 def test_jobs_store_less_than_their_input(spark, base_dir, job, rows):
     folder = shared_dir(spark).removeprefix("file://")

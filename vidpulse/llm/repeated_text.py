@@ -316,9 +316,12 @@ def joined(spans: list[tuple[int, int]]) -> list[dict]:
     return found
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` (with a column text) with removed, the spans of repeated text, and kept, all other bytes."""
-    rows, row = numbered(docs, "repeats-input")
+def without_repeats(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """``docs`` (with a column text) with removed, the spans of repeated text, and kept, all other bytes.
+
+    Files as they were read (``stored``) are not copied first.
+    """
+    rows, row = numbered(docs, "repeats-input", stored)
     removed, kept = unused_name(docs, "removed"), unused_name(docs, "kept")
     spans = staged(repeated_spans(rows, row), "repeats-spans").toDF(row, removed)
     both = unused_name(rows, "text_and_spans")
@@ -340,7 +343,7 @@ def without(text: bytes, spans: list[dict]) -> bytes:
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is repeated text, and a digest of the rest."""
-    found = without_repeats(read_table(spark, base_dir, "documents", "doc_id", "text"))
+    found = without_repeats(read_table(spark, base_dir, "documents", "doc_id", "text"), stored=True)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return found.select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
